@@ -28,26 +28,38 @@ def is_blank(col: Column) -> Column:
     return col.isNull() | (strip_ws(col) == "")
 
 
+def _decimal_parts(text: Column) -> Column:
+    """Struct of sign, digit string and decimal-point position of a number text."""
+    sign = F.regexp_extract(text, _NUMBER_PARTS, 1)
+    ip = F.regexp_extract(text, _NUMBER_PARTS, 2)
+    fp = F.regexp_extract(text, _NUMBER_PARTS, 3)
+    ex = F.coalesce(F.nullif(F.regexp_extract(text, _NUMBER_PARTS, 4), F.lit("")).try_cast("int"), F.lit(0))
+    return F.struct(sign.alias("sign"), F.concat(ip, fp).alias("digits"), (F.length(ip) + ex).alias("point"))
+
+
+def _place_point(parts: Column) -> Column:
+    """Canonical text from (sign, digits, point): zeros trimmed, point placed, no exponent."""
+    def body(sig, point):
+        n = F.length(sig)
+        return (F.when(point <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), sig))
+                .when(point >= n, F.concat(sig, F.repeat(F.lit("0"), point - n)))
+                .otherwise(F.concat(sig.substr(F.lit(1), point), F.lit("."), sig.substr(point + 1, n - point))))
+
+    digits = parts["digits"]
+    lead = F.length(F.regexp_extract(digits, "^0*", 0))
+    sig = F.regexp_replace(F.regexp_replace(digits, "^0+", ""), "0+$", "")
+    point = parts["point"] - lead
+    text = F.concat(F.when(parts["sign"] == "-", F.lit("-")).otherwise(F.lit("")), body(sig, point))
+    return F.when(sig == "", F.lit("0")).otherwise(text)
+
+
 def canonical_decimal(text: Column) -> Column:
     """Exact decimal text without exponent, '+', leading or trailing zeros; -0 is '0'.
 
     ``text`` must already match :data:`NUMBER_PATTERN`. Works on the digit
     string itself, so any length of number stays exact.
     """
-    sign = F.regexp_extract(text, _NUMBER_PARTS, 1)
-    ip = F.regexp_extract(text, _NUMBER_PARTS, 2)
-    fp = F.regexp_extract(text, _NUMBER_PARTS, 3)
-    ex = F.coalesce(F.try_cast(F.nullif(F.regexp_extract(text, _NUMBER_PARTS, 4), F.lit("")), "int"), F.lit(0))
-    digits = F.concat(ip, fp)
-    stripped = F.regexp_replace(digits, "^0+", "")
-    point = F.length(ip) + ex - (F.length(digits) - F.length(stripped))
-    sig = F.regexp_replace(stripped, "0+$", "")
-    n = F.length(sig)
-    body =(F.when(point <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), sig))
-            .when(point >= n, F.concat(sig, F.repeat(F.lit("0"), point - n)))
-            .otherwise(F.concat(sig.substr(F.lit(1), point), F.lit("."), sig.substr(point + 1, n - point))))
-    return F.when(sig == "", F.lit("0")).otherwise(
-        F.concat(F.when(sign == "-", F.lit("-")).otherwise(F.lit("")), body))
+    return _place_point(_decimal_parts(text))
 
 
 def normalize_cell(col: Column, ignore_case: bool = True) -> Column:
@@ -64,6 +76,27 @@ def normalize_cell(col: Column, ignore_case: bool = True) -> Column:
             .otherwise(text))
 
 
+def with_cell_keys(df, sources, names, ignore_case: bool = True):
+    """Add normalised key columns ``names`` for text columns ``sources``.
+
+    The same key as :func:`normalize_cell`, computed in stages (trim, split
+    into parts, place the point) so that each piece is evaluated once per
+    cell instead of being re-derived inside every branch.
+    """
+    from callwise.core import q
+    tmp = [f"_t{i}" for i in range(len(sources))]
+    df = df.select("*", *[strip_ws(F.col(q(s))).alias(t) for s, t in zip(sources, tmp)])
+    df = df.select("*", *[F.when(F.col(t).rlike(NUMBER_PATTERN), _decimal_parts(F.col(t))).alias(f"{t}p")
+                          for t in tmp])
+    keys = []
+    for s, t, name in zip(sources, tmp, names):
+        text = F.lower(F.col(t)) if ignore_case else F.col(t)
+        keys.append(F.when(F.col(q(s)).isNull() | (F.col(t) == ""), F.lit(""))
+                    .when(F.col(f"{t}p").isNotNull(), _place_point(F.col(f"{t}p")))
+                    .otherwise(text).alias(name))
+    return df.select("*", *keys).drop(*tmp, *[f"{t}p" for t in tmp])
+
+
 def snap_to_tolerance(text: Column, tolerance: str) -> Column:
     """Nearest multiple of ``tolerance`` (halves away from zero), printed canonically.
 
@@ -72,7 +105,7 @@ def snap_to_tolerance(text: Column, tolerance: str) -> Column:
     """
     scale = max(len(tolerance.split(".")[1]) if "." in tolerance else 0, 0)
     t = F.lit(tolerance).cast(f"decimal(38,{scale})")
-    x = F.try_cast(text, "decimal(38,18)")
+    x = text.try_cast("decimal(38,18)")
     steps = F.round(x / t, 0)
     snapped = (steps * t).cast("string")
     canon = canonical_decimal(snapped)
@@ -106,7 +139,7 @@ def parse_experiment_key(key: Column) -> tuple[Column, Column, Column]:
     pattern = r"^(.*)__seed([0-9]+)$"
     ok = key.rlike(pattern)
     name = F.when(ok, F.regexp_extract(key, pattern, 1))
-    seed = F.when(ok, F.try_cast(F.regexp_extract(key, pattern, 2), "int"))
+    seed = F.when(ok, F.regexp_extract(key, pattern, 2).try_cast("int"))
     dropped = F.when(name.startswith("drop_"), name.substr(6, 1 << 30))
     return name, seed, dropped
 
