@@ -266,6 +266,11 @@ def write_comparison(a: DataFrame, b: DataFrame, out_dir: str, sep: str = ",") -
     return paths
 
 
+def ledger_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every non-blank row of both sheets tagged both / left_only / right_only, no files written."""
+    return _tags(spark, data_dir)[3].select("side", "row_no", "result")
+
+
 def compare_ledgers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Tag every non-blank row of both sheets as both / left_only / right_only.
 
