@@ -422,6 +422,33 @@ def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return wide.select("file_name", F.inline(F.array(*structs)))
 
 
+CLASSIFICATION_REPORT_SQL = "WITH cm AS (" + CONFUSION_MATRIX_SQL + """),
+w AS (SELECT file_name,
+             sum(CASE WHEN actual = 0 AND predicted = 0 THEN n ELSE 0 END) AS n00,
+             sum(CASE WHEN actual = 0 AND predicted = 1 THEN n ELSE 0 END) AS n01,
+             sum(CASE WHEN actual = 1 AND predicted = 0 THEN n ELSE 0 END) AS n10,
+             sum(CASE WHEN actual = 1 AND predicted = 1 THEN n ELSE 0 END) AS n11
+      FROM cm GROUP BY file_name),
+k AS (SELECT file_name, '0' AS class, n00 AS tp, n00 + n10 AS pred, n00 + n01 AS act, n00 + n01 + n10 + n11 AS total FROM w
+      UNION ALL
+      SELECT file_name, '1', n11, n01 + n11, n10 + n11, n00 + n01 + n10 + n11 FROM w),
+m AS (SELECT file_name, class, act, total,
+             coalesce(tp::DOUBLE / nullif(pred, 0), 0) AS p, coalesce(tp::DOUBLE / nullif(act, 0), 0) AS r FROM k),
+m2 AS (SELECT *, coalesce(2 * p * r / nullif(p + r, 0), 0) AS f FROM m)
+SELECT file_name, class, p AS precision, r AS recall, f AS f1, act::BIGINT AS support FROM m2
+UNION ALL
+SELECT file_name, 'accuracy', a, a, a, t FROM (
+  SELECT file_name, coalesce((n00 + n11)::DOUBLE / nullif(n00 + n01 + n10 + n11, 0), 0) AS a,
+         (n00 + n01 + n10 + n11)::BIGINT AS t FROM w)
+UNION ALL
+SELECT file_name, 'macro avg', avg(p), avg(r), avg(f), max(total)::BIGINT FROM m2 GROUP BY file_name
+UNION ALL
+SELECT file_name, 'weighted avg', coalesce(sum(p * act) / nullif(max(total), 0), 0),
+       coalesce(sum(r * act) / nullif(max(total), 0), 0), coalesce(sum(f * act) / nullif(max(total), 0), 0),
+       max(total)::BIGINT FROM m2 GROUP BY file_name
+"""
+
+
 def model_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often two files of the same batch disagree, in total and in each direction."""
     lines = prediction_lines(load(spark, data_dir, "predictions")).where(F.col("batch").isNotNull())
