@@ -2,11 +2,13 @@
 
 Jobs that write intermediate tables or streaming checkpoints put them under the
 cluster's ``spark.checkpoint.dir``, a shared folder every executor can reach.
-The library never invents a machine-local folder itself.
+Only a local session, whose executors are this machine, gets a temporary folder
+if it names none.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -39,6 +41,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
         if d:
             spark.sparkContext.setCheckpointDir(d)
             d = spark.sparkContext.getCheckpointDir()
+    if not d and spark.sparkContext.master.split("[")[0] == "local":
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="callwise-"))
+        d = spark.sparkContext.getCheckpointDir()
     if not d:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; jobs that cut lineage or keep "
