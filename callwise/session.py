@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(app: str = "callwise", cores: str = "*", shuffle_partitions: int = 8,
@@ -51,6 +51,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return d
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Cut lineage: write the rows to the shared folder and go on from there."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def work_path(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job, under the shared checkpoint folder."""
     return f"{checkpoint_dir(spark).rstrip('/')}/callwise/{name}-{uuid.uuid4().hex[:12]}"
