@@ -92,10 +92,10 @@ def revealing_terms(docs: DataFrame, threshold: float = 0.8, remove: float = 0.9
     pairs = saved(pairs, "pairs")
     entities = seen.select("entity", "text_key").distinct().groupBy("entity").agg(F.count("*").alias("with_entity"))
     terms = docs.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_TERM), F.lit(0)))).alias("term")).groupBy("term").agg(F.count("*").alias("with_term"))
-    total = docs.agg(F.count("*").alias("total"))
-    content = F.log(F.col("total") / F.col("with_entity"))
-    disclosure = F.when(content > 0, F.log(F.col("total") * F.least("both", "with_term") / (F.col("with_entity") * F.col("with_term"))) / content).otherwise(0.0)
-    judged = pairs.join(entities, "entity").join(terms, "term").join(F.broadcast(total)).select("entity", "term", disclosure.alias("disclosure")).where(F.col("disclosure") >= threshold)
+    total = F.lit(docs.count())
+    content = F.log(total / F.col("with_entity"))
+    disclosure = F.when(content > 0, F.log(total * F.least("both", "with_term") / (F.col("with_entity") * F.col("with_term"))) / content).otherwise(0.0)
+    judged = pairs.join(entities, "entity").join(terms, "term").select("entity", "term", disclosure.alias("disclosure")).where(F.col("disclosure") >= threshold)
     rank = F.when(F.col("disclosure") >= remove, 5).otherwise(4)
     return seen.join(judged, ["entity", "term"]).groupBy("text_key").agg(F.array_sort(F.collect_set(F.struct("start", rank.alias("rank"), "end"))).cast(_SPANS).alias("terms"))
 
