@@ -11,6 +11,7 @@ import heapq
 import math
 import re
 from array import array
+from hashlib import sha256
 from heapq import heappop, heappush
 
 import numpy as np
@@ -20,7 +21,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SPACE = "▁"  # stands for a space inside pieces
-_CACHED = 250_000
+_CACHED = 400_000
 
 
 class _Found(dict):
@@ -87,7 +88,8 @@ class Vocabulary:
             self.text_of[i] = piece.replace(SPACE, " ").encode()
         for b, i in enumerate(self.bytes):
             self.text_of[i] = bytes([b])
-        self.longest = max(map(len, self.pieces), default=1)
+        # Every beginning of a piece; those that are no piece themselves have id -1.
+        self.starts = {p[:k]: (-1, 0.0) for p in self.pieces for k in range(1, len(p))} | self.pieces
         self.best = best
         self.units = self._units()
         self.found = _Found(self)
@@ -111,24 +113,30 @@ class Vocabulary:
         Of equal scores, the one with the shorter last piece comes first. A character that is
         no piece is spelled in bytes.
         """
-        n, get, longest, best = len(unit), self.pieces.get, self.longest, best or self.best
-        into: list[list[tuple[float, int, float, object]]] = [[]]
+        n, get, best = len(unit), self.starts.get, best or self.best
+        into: list[list[tuple[float, int, float, object]]] = [[] for _ in range(n + 1)]
         reach = [0.0]
-        for end in range(1, n + 1):
-            edges = []
-            for start in range(end - longest if end > longest else 0, end):
+        for start in range(n + 1):
+            if start:
+                # The score of an edge is an exact estimate, so the n best ways through a
+                # position need only its n best edges.
+                edges = into[start]
+                if len(edges) > 1:
+                    edges.sort(reverse=True)
+                    del edges[best:]
+                reach.append(edges[0][0])
+            so_far = reach[start]
+            for end in range(start + 1, n + 1):
                 found = get(unit[start:end])
-                if found is not None:
-                    edges.append((reach[start] + found[1], start, found[1], found[0]))
-            if unit[end - 1] not in self.pieces:
-                spelled = [self.bytes[b] for b in unit[end - 1].replace(SPACE, " ").encode()]
+                if found is None:
+                    break
+                piece, score = found
+                if piece >= 0:
+                    into[end].append((so_far + score, start, score, piece))
+            if start < n and unit[start] not in self.pieces:
+                spelled = [self.bytes[b] for b in unit[start].replace(SPACE, " ").encode()]
                 cost = self.byte_score * len(spelled)
-                edges.append((reach[end - 1] + cost, end - 1, cost, spelled))
-            # Any way on from here is exactly as good as its estimate, so the n best
-            # ways through a position need only its n best pieces.
-            edges.sort(reverse=True)
-            reach.append(edges[0][0])
-            into.append(edges[:best])
+                into[start + 1].append((so_far + cost, start, cost, spelled))
         out = []
         heap, tick = [(-reach[n], 0, n, 0.0, None)], 0
         while heap:
@@ -205,6 +213,26 @@ def encode(text: Column, path: str, best: int = 3) -> Column:
     return of(text)
 
 
+def summary(text: Column, path: str, best: int = 3) -> Column:
+    """Encode whole texts and decode them again; only figures leave the task.
+
+    A struct of ``n_pieces``, ``ids_sha256`` (of the little-endian 32-bit ids), ``scores``
+    (n best) and ``round_trip`` (the ids spell the text again). Null for a null text.
+    """
+    @F.pandas_udf("n_pieces long, ids_sha256 string, scores array<double>, round_trip boolean")
+    def of(texts: pd.Series) -> pd.DataFrame:
+        vocabulary, out = _vocabulary(path, best), []
+        for text in texts:
+            if text is None:
+                out.append((None, None, None, None))
+                continue
+            ids, scores = vocabulary.encode(text)
+            out.append((len(ids), sha256(ids.astype("<i4").tobytes()).hexdigest(), scores, vocabulary.decode(ids.tolist()) == text))
+        return pd.DataFrame(out, columns=["n_pieces", "ids_sha256", "scores", "round_trip"]).astype({"n_pieces": "Int64"})
+
+    return of(text)
+
+
 def decode(ids: Column, path: str) -> Column:
     """Texts that lists of ids spell; null for null."""
     @F.pandas_udf("string")

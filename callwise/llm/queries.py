@@ -86,8 +86,4 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document encoded and decoded: pieces, scores of the three best ways, and whether the text came back."""
-    path = piece_vocabulary()
-    coded = table(spark, data_dir, "documents").select("doc_id", "text", pieces.encode(F.col("text"), path).alias("coded"))
-    return coded.select(
-        "doc_id", F.size("coded.ids").alias("n_pieces"), F.xxhash64("coded.ids").alias("ids_xxh64"), F.col("coded.scores").alias("scores"),
-        pieces.decode(F.col("coded.ids"), path).eqNullSafe(F.col("text")).alias("round_trip"))
+    return table(spark, data_dir, "documents").select("doc_id", pieces.summary(F.col("text"), piece_vocabulary()).alias("s")).select("doc_id", "s.*")
