@@ -11,13 +11,14 @@ import heapq
 import math
 import re
 from array import array
+from collections.abc import Iterator
 from hashlib import sha256
 from heapq import heappop, heappush
 
 import numpy as np
 import pandas as pd
 import sentencepiece
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SPACE = "▁"  # stands for a space inside pieces
@@ -213,6 +214,21 @@ def encode(text: Column, path: str, best: int = 3) -> Column:
     return of(text)
 
 
+def encoded(docs: DataFrame, path: str, rows: int = 500) -> DataFrame:
+    """``doc_id`` and piece ``ids`` of every text, ``rows`` at a time to bound memory.
+
+    The same ids as from :func:`encode`, for whole corpora.
+    """
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        vocabulary = _vocabulary(path, 1)
+        for batch in batches:
+            for k in range(0, len(batch), rows):
+                part = batch.iloc[k:k + rows]
+                yield pd.DataFrame({"doc_id": part["doc_id"].astype("Int64"), "ids": [None if t is None else vocabulary.encode(t)[0] for t in part["text"]]})
+
+    return docs.select("doc_id", "text").mapInPandas(run, "doc_id long, ids array<int>")
+
+
 def summary(text: Column, path: str, best: int = 3) -> Column:
     """Encode whole texts and decode them again; only figures leave the task.
 

@@ -42,7 +42,7 @@ def sanitise(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Encode the texts as piece ids."""
-    return docs.select("doc_id", pieces.encode(F.col("text"), piece_vocabulary(), best=1)["ids"].alias("ids"))
+    return pieces.encoded(docs, piece_vocabulary())
 
 
 STAGES = [
