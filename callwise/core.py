@@ -36,6 +36,11 @@ def stable_unit(seed, key: Column | str) -> Column:
     return stable_hash(seed, key) / F.lit(float(0xFFFFFFFF))
 
 
+def let(value: Column, use) -> Column:
+    """``use(value)`` with ``value`` evaluated once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 _WS = r"(?U)^\s+|\s+$"
 
 

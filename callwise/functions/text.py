@@ -7,11 +7,12 @@ work the same on batch and streaming DataFrames.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from decimal import Decimal, localcontext
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from callwise.core import strip_ws
+from callwise.core import let, strip_ws
 
 # A decimal number: optional sign, digits with an optional point, optional exponent.
 NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -33,24 +34,37 @@ def _decimal_parts(text: Column) -> Column:
     sign = F.regexp_extract(text, _NUMBER_PARTS, 1)
     ip = F.regexp_extract(text, _NUMBER_PARTS, 2)
     fp = F.regexp_extract(text, _NUMBER_PARTS, 3)
-    ex = F.coalesce(F.nullif(F.regexp_extract(text, _NUMBER_PARTS, 4), F.lit("")).try_cast("int"), F.lit(0))
-    return F.struct(sign.alias("sign"), F.concat(ip, fp).alias("digits"), (F.length(ip) + ex).alias("point"))
+    raw = F.regexp_extract(text, _NUMBER_PARTS, 4)
+    # A null point marks an exponent too long to count with.
+    ex = F.when(raw == "", F.lit(0)).otherwise(raw.try_cast("long"))
+    point = F.when(F.abs(ex) < 10 ** 18, F.length(ip) + ex)
+    return F.struct(sign.alias("sign"), F.concat(ip, fp).alias("digits"), point.alias("point"))
+
+
+# Numbers with more zeros than this beside their digits keep an exponent.
+_MOST_ZEROS = 1000
 
 
 def _place_point(parts: Column) -> Column:
-    """Canonical text from (sign, digits, point): zeros trimmed, point placed, no exponent."""
-    def body(sig, point):
-        n = F.length(sig)
-        return (F.when(point <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), sig))
-                .when(point >= n, F.concat(sig, F.repeat(F.lit("0"), point - n)))
-                .otherwise(F.concat(sig.substr(F.lit(1), point), F.lit("."), sig.substr(point + 1, n - point))))
+    """Canonical text from (sign, digits, point): zeros trimmed, point placed, no exponent.
+
+    Only where that would take over 1,000 added zeros is the number written as its
+    digits and an exponent, which is just as exact and unique.
+    """
+    front = F.ltrim(parts["digits"], F.lit("0"))
+    # Digits without zeros at either end, and how far after their start the point stands.
+    trimmed = F.struct(F.rtrim(front, F.lit("0")).alias("sig"), (parts["point"] - F.length(parts["digits"]) + F.length(front)).alias("far"))
+
+    def body(number: Column) -> Column:
+        sig, far, n = number["sig"], number["far"], F.length(number["sig"])
+        return (F.when(sig == "", F.lit("0"))
+                .when((far < -_MOST_ZEROS) | (far - n > _MOST_ZEROS), F.concat(sig, F.lit("e"), (far - n).cast("string")))
+                .when(far <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -far.cast("int")), sig))
+                .when(far >= n, F.rpad(sig, far.cast("int"), "0"))
+                .otherwise(F.concat(sig.substr(F.lit(1), far.cast("int")), F.lit("."), sig.substr(far.cast("int") + 1, n))))
 
-    digits = parts["digits"]
-    lead = F.length(F.regexp_extract(digits, "^0*", 0))
-    sig = F.regexp_replace(F.regexp_replace(digits, "^0+", ""), "0+$", "")
-    point = parts["point"] - lead
-    text = F.concat(F.when(parts["sign"] == "-", F.lit("-")).otherwise(F.lit("")), body(sig, point))
-    return F.when(sig == "", F.lit("0")).otherwise(text)
+    text = let(trimmed, body)
+    return F.when((parts["sign"] == "-") & F.translate(parts["digits"], "0", "").like("_%"), F.concat(F.lit("-"), text)).otherwise(text)
 
 
 def canonical_decimal(text: Column) -> Column:
@@ -59,7 +73,7 @@ def canonical_decimal(text: Column) -> Column:
     ``text`` must already match :data:`NUMBER_PATTERN`. Works on the digit
     string itself, so any length of number stays exact.
     """
-    return _place_point(_decimal_parts(text))
+    return let(_decimal_parts(text), _place_point)
 
 
 def normalize_cell(col: Column, ignore_case: bool = True) -> Column:
@@ -72,7 +86,7 @@ def normalize_cell(col: Column, ignore_case: bool = True) -> Column:
     t = strip_ws(col)
     text = F.lower(t) if ignore_case else t
     return (F.when(col.isNull() | (t == ""), F.lit(""))
-            .when(t.rlike(NUMBER_PATTERN), canonical_decimal(t))
+            .when(t.rlike(NUMBER_PATTERN), F.coalesce(canonical_decimal(t), text))
             .otherwise(text))
 
 
@@ -92,7 +106,7 @@ def with_cell_keys(df, sources, names, ignore_case: bool = True):
     for s, t, name in zip(sources, tmp, names):
         text = F.lower(F.col(t)) if ignore_case else F.col(t)
         keys.append(F.when(F.col(q(s)).isNull() | (F.col(t) == ""), F.lit(""))
-                    .when(F.col(f"{t}p").isNotNull(), _place_point(F.col(f"{t}p")))
+                    .when(F.col(f"{t}p").isNotNull(), F.coalesce(_place_point(F.col(f"{t}p")), text))
                     .otherwise(text).alias(name))
     return df.select("*", *keys).drop(*tmp, *[f"{t}p" for t in tmp])
 
@@ -100,16 +114,39 @@ def with_cell_keys(df, sources, names, ignore_case: bool = True):
 def snap_to_tolerance(text: Column, tolerance: str) -> Column:
     """Nearest multiple of ``tolerance`` (halves away from zero), printed canonically.
 
-    ``text`` must be a canonical decimal; the arithmetic is exact decimal.
-    Values beyond 38 digits keep their canonical text instead of turning null.
+    ``text`` must be a canonical decimal of any length. Only its last 18 whole digits
+    are snapped, so 10^18 must be a multiple of the tolerance, and the tolerance has at
+    most 17 decimals.
     """
-    scale = max(len(tolerance.split(".")[1]) if "." in tolerance else 0, 0)
-    t = F.lit(tolerance).cast(f"decimal(38,{scale})")
-    x = text.try_cast("decimal(38,18)")
-    steps = F.round(x / t, 0)
-    snapped = (steps * t).cast("string")
-    canon = canonical_decimal(snapped)
-    return F.when(x.isNull(), text).otherwise(canon)
+    t, whole = Decimal(tolerance), Decimal(10 ** 18)
+    with localcontext(prec=60):
+        if t <= 0 or t.as_tuple().exponent < -17 or t > 10 ** 17 or whole % t:
+            raise ValueError(f"10^18 is not a multiple of the tolerance {tolerance}")
+    decimal = "decimal(36,18)"
+    step, all_low = F.lit(t).cast(decimal), F.lit(whole)
+
+    def nearest(low: Column) -> Column:
+        return let(low % step, lambda rest: low - rest + F.when(2 * rest >= step, step).otherwise(F.lit(0).cast(decimal)))
+
+    def one_more(high: Column) -> Column:
+        """Trailing nines turn to zeros, and the digit before them goes up."""
+        stem = F.concat(F.lit("0"), high)
+        at = F.length(F.rtrim(stem, F.lit("9")))
+        return F.concat(stem.substr(F.lit(1), at - 1), (stem.substr(at, F.lit(1)).cast("int") + 1).cast("string"), F.repeat(F.lit("0"), F.length(stem) - at))
+
+    def snapped(number: Column) -> Column:
+        size = F.ltrim(number, F.lit("-"))
+        ip, fp = F.split_part(size, F.lit("."), F.lit(1)), F.split_part(size, F.lit("."), F.lit(2))
+        high = F.when(F.length(ip) > 18, ip.substr(F.lit(1), F.length(ip) - 18)).otherwise(F.lit("0"))
+        # Cutting digits off can't lift a value to a half or below one.
+        low = F.concat(F.right(ip, F.lit(18)), F.lit("."), F.rpad(fp.substr(1, 18), 18, "0")).cast(decimal)
+        joined = let(let(low, nearest), lambda near: F.concat(
+            F.when(near >= all_low, one_more(high)).otherwise(high),
+            F.lpad(F.when(near >= all_low, near - all_low).otherwise(near).cast(decimal).cast("string"), 37, "0")))
+        return canonical_decimal(F.concat(F.when(number.startswith("-"), F.lit("-")).otherwise(F.lit("")), joined))
+
+    # With an exponent left, a number is either a multiple already or next to nothing.
+    return let(text, lambda x: F.when(x.contains("e-"), F.lit("0")).when(x.contains("e"), x).otherwise(snapped(x)))
 
 
 def label_by_pattern(col: Column, rules: Sequence[tuple[str, str]], default: str = "Other") -> Column:

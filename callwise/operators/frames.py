@@ -85,7 +85,7 @@ def weighted_score(weights: Mapping[str, float], caps: Mapping[str, float] | Non
     for name, w in weights.items():
         x = c(name).cast("double")
         if name in caps:
-            x = F.least(x, F.lit(float(caps[name])))
+            x = F.when(x.isNotNull(), F.least(x, F.lit(float(caps[name]))))
         term = x * F.lit(float(w))
         total = term if total is None else total + term
     return total if total is not None else F.lit(0.0)

@@ -8,11 +8,13 @@ that counts contacts starts from :func:`distinct_contacts` (one row per
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from callwise.core import c, safe_ratio, yes_no_label
+from callwise.functions import text
 from callwise.operators import encode, profile, sampling
 from callwise.session import work_path
 from callwise.sources import SCHEMAS, load
@@ -286,16 +288,18 @@ def order_by_levels(spark: SparkSession, data_dir: str, levels=EDUCATION_LEVELS)
     """Call records per education level, ranked by the given level order, others after."""
     counts = load(spark, data_dir, "prospects").groupBy("education").agg(F.count(F.lit(1)).alias("n"))
     pos = F.array_position(F.array(*[F.lit(v) for v in levels]), F.col("education"))
-    key = F.when(pos > 0, pos).otherwise(F.lit(len(levels) + 1))
-    w = Window.orderBy(key, F.asc_nulls_last("education"))
-    return counts.select("education", "n", F.row_number().over(w).cast("int").alias("rank"))
+    listed = F.coalesce(pos > 0, F.lit(False))
+    other = F.row_number().over(Window.partitionBy(listed).orderBy(F.asc_nulls_last("education")))
+    return counts.select("education", "n", F.when(listed, pos).otherwise(len(levels) + other).cast("int").alias("rank"))
 
 
 ORDER_BY_LEVELS_SQL = """
 WITH c AS (SELECT education, count(*) AS n FROM prospects GROUP BY education)
-SELECT education, n, row_number() OVER (ORDER BY coalesce(nullif(list_position(
+SELECT education, n, (CASE WHEN at > 0 THEN at
+  ELSE 8 + row_number() OVER (PARTITION BY at > 0 ORDER BY education NULLS LAST) END)::INTEGER AS rank
+FROM (SELECT *, coalesce(list_position(
   ['illiterate','basic.4y','basic.6y','basic.9y','high.school','professional.course','university.degree','unknown'],
-  education), 0), 9), education NULLS LAST)::INTEGER AS rank FROM c
+  education), 0) AS at FROM c)
 """
 
 
@@ -311,25 +315,16 @@ SELECT DISTINCT ON (contact_id) contact_id, coalesce((pdays = 999)::INTEGER, 0)
 FROM prospects
 """
 
-SEGMENT_LABELS = {
-    ("poutcome", "success"): "Previous campaign: success",
-    ("poutcome", "failure"): "Previous campaign: failure",
-    ("poutcome", "nonexistent"): "Not contacted before",
-    ("contact", "cellular"): "Reached on a mobile",
-    ("contact", "telephone"): "Reached on a landline",
-    ("job", "student"): "Students",
-    ("job", "retired"): "Retired",
-    ("job", "blue-collar"): "Blue-collar workers",
-    ("default", "unknown"): "Credit default unknown",
-    ("credit_default", "unknown"): "Credit default unknown",
-}
-
-
-def friendly_label(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Readable labels for every segment, falling back to 'feature: value'."""
-    from callwise.functions.text import friendly_label as label
+def friendly_label(spark: SparkSession, data_dir: str, labels: Mapping[tuple[str, str], str] | None = None) -> DataFrame:
+    """Readable labels for every segment, falling back to 'feature: value'.
+
+    ``labels`` maps (feature, value) to a label. By default it names the segments of
+    contacts whose value isn't known.
+    """
+    if labels is None:
+        labels = {(f, "unknown"): f"{f.replace('_', ' ')} not known" for f in SEGMENT_FEATURES}
     seg = segment_rates(spark, data_dir)
-    return seg.select("feature", "value", label(F.col("feature"), F.col("value"), SEGMENT_LABELS).alias("label"),
+    return seg.select("feature", "value", text.friendly_label(F.col("feature"), F.col("value"), labels).alias("label"),
                       "n", "rate")
 
 
@@ -341,8 +336,7 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     lab = labelled_contacts(load(spark, data_dir, "prospects"))
     counts = lab.groupBy("label").agg(F.count(F.lit(1)).alias("n"))
     total = F.sum("n").over(Window.partitionBy())
-    k = F.count(F.lit(1)).over(Window.partitionBy())
-    return counts.select(F.col("label").cast("int"), "n", (total / (k * F.col("n"))).alias("weight"))
+    return counts.select(F.col("label").cast("int"), "n", (total / (2 * F.col("n"))).alias("weight"))
 
 
 CLASS_WEIGHTS_SQL = "WITH " + _LABELLED_SQL + """

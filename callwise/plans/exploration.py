@@ -440,7 +440,7 @@ def weighted_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Points from weighted nutrients, old capped-fibre points, and a ratio score."""
     cer = load(spark, data_dir, "cereals")
     pts = (c("calories") * 0.0305 + c("fat") * 0.275 + c("sugars") * 0.12 + c("protein") * 0.098)
-    old = c("calories") / 50.0 + c("fat") / 12.0 + F.least(c("fiber"), F.lit(4.0)) / 5.0
+    old = c("calories") / 50.0 + c("fat") / 12.0 + F.when(c("fiber").isNotNull(), F.least(c("fiber"), F.lit(4.0))) / 5.0
     num = (c("protein") + c("fat")).cast("double")
     den = c("sugars").cast("double")
     ratio = (F.when(den != 0, num / den)
@@ -452,7 +452,7 @@ def weighted_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 WEIGHTED_POINTS_SQL = """
 SELECT name, round_even(calories * 0.0305 + fat * 0.275 + sugars * 0.12 + protein * 0.098, 0)::BIGINT AS points,
-       round_even(calories / 50.0 + fat / 12.0 + least(fiber, 4) / 5.0, 0)::BIGINT AS old_points,
+       round_even(calories / 50.0 + fat / 12.0 + CASE WHEN fiber IS NOT NULL THEN least(fiber, 4) END / 5.0, 0)::BIGINT AS old_points,
        (protein + fat)::DOUBLE / sugars::DOUBLE AS ratio
 FROM cereals
 """

@@ -28,7 +28,7 @@ def _sheets(spark, data_dir):
 
 def normalize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalised header names of both sheets and which ones they share."""
-    a, b, _ = _sheets(spark, data_dir)
+    a, b = (spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet") for name in ("ledger_a", "ledger_b"))
     na = [normalize_header(n) for n in a.columns]
     nb = [normalize_header(n) for n in b.columns]
     rows = [("a", i + 1, n, k, k in nb) for i, (n, k) in enumerate(zip(a.columns, na))]
