@@ -295,11 +295,11 @@ def order_by_levels(spark: SparkSession, data_dir: str, levels=EDUCATION_LEVELS)
 
 ORDER_BY_LEVELS_SQL = """
 WITH c AS (SELECT education, count(*) AS n FROM prospects GROUP BY education)
-SELECT education, n, (CASE WHEN at > 0 THEN at
-  ELSE 8 + row_number() OVER (PARTITION BY at > 0 ORDER BY education NULLS LAST) END)::INTEGER AS rank
+SELECT education, n, (CASE WHEN place > 0 THEN place
+  ELSE 8 + row_number() OVER (PARTITION BY place > 0 ORDER BY education NULLS LAST) END)::INTEGER AS rank
 FROM (SELECT *, coalesce(list_position(
   ['illiterate','basic.4y','basic.6y','basic.9y','high.school','professional.course','university.degree','unknown'],
-  education), 0) AS at FROM c)
+  education), 0) AS place FROM c)
 """
 
 
