@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 UNKNOWN = "und"
 _WORDS = re.compile(r"[^\W\d_]+")
-_CACHED = 50_000
+_CACHED = 200_000
 
 
 @dataclass
@@ -36,7 +36,7 @@ class LanguageModel:
                 if row is not None:
                     found.append(row)
                     break
-        return self.gram_scores[found].mean(axis=0) if found else np.zeros(len(self.langs), np.float32)
+        return self.gram_scores.take(found, axis=0).sum(axis=0) / len(found) if found else np.zeros(len(self.langs), np.float32)
 
 
 class _Scores(dict):
@@ -70,7 +70,7 @@ def _table(counts: pd.DataFrame, key: str, langs: list[str]) -> tuple[dict[str,
     return rows, np.log((seen + smooth) / (seen.sum(axis=0) + smooth * max(1, len(keys)))).astype(np.float32)
 
 
-def fit(labelled: DataFrame, sample_rows: int = 20_000, max_entries: int = 50_000, longest: int = 4) -> LanguageModel:
+def fit(labelled: DataFrame, sample_rows: int = 20_000, max_entries: int = 100_000, longest: int = 4) -> LanguageModel:
     """Learn from ``text`` and ``lang``; rows where either is null are left out.
 
     The model is fitted on about ``sample_rows`` rows per language, drawn by a hash
