@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callwise.session import work_path
@@ -19,6 +19,15 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def small_batches(spark: SparkSession, rows: int = 2000) -> None:
+    """Let the session send ``rows`` rows at a time to Python.
+
+    Spark's own 10,000 are too many for whole texts: each batch is held by the
+    executor and by its Python worker at once.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", rows)
+
+
 def held_out(doc_id: Column, folds: int, fold: int) -> Column:
     """True for rows kept away from fitting: ``crc32(id as text) mod folds = fold``.
 

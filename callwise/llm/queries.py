@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callwise.llm import archives, decontaminate, dialogues, language, pieces, pii, quality, simhash, syncmers, token_files
-from callwise.llm.common import held_out, saved
+from callwise.llm.common import held_out, saved, small_batches
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Open a table for a corpus job; its rows go to Python in small batches."""
+    small_batches(spark)
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
