@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callwise.llm import decontaminate, language, pieces, pii, simhash
-from callwise.llm.common import saved
+from callwise.llm.common import saved, small_batches
 from callwise.llm.queries import piece_vocabulary, table
 
 #: A document whose language is less certain than this is rejected.
@@ -20,12 +20,14 @@ LEAST_SCORE = 0.4
 
 def keep_identified(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without letters and those whose language can't be told."""
+    small_batches(spark)
     found = language.predict(F.col("text"), language.fit(docs), spark)
     return docs.withColumn("_found", found).where((F.col("_found.lang_pred") != language.UNKNOWN) & (F.col("_found.score") >= LEAST_SCORE)).drop("_found")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of every near-duplicate group."""
+    small_batches(spark)
     return simhash.deduplicated(docs)
 
 
@@ -42,6 +44,7 @@ def sanitise(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Encode the texts as piece ids."""
+    small_batches(spark)
     return pieces.encoded(docs, piece_vocabulary())
 
 
