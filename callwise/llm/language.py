@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 UNKNOWN = "und"
 _WORDS = re.compile(r"[^\W\d_]+")
-_CACHED = 200_000
+_CACHED = 100_000
 
 
 @dataclass

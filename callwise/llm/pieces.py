@@ -22,7 +22,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SPACE = "▁"  # stands for a space inside pieces
-_CACHED = 400_000
 
 
 class _Found(dict):
@@ -34,13 +33,14 @@ class _Found(dict):
 
     def reset(self) -> None:
         self.clear()
-        self.flat, self.starts = array("i"), np.zeros(_CACHED + 1, np.int64)
-        self.scores = np.zeros(_CACHED)
-        self.losses = np.zeros((_CACHED, self.vocabulary.best - 1))
+        size = self.vocabulary.cached
+        self.flat, self.starts = array("i"), np.zeros(size + 1, np.int64)
+        self.scores = np.zeros(size)
+        self.losses = np.zeros((size, self.vocabulary.best - 1))
 
     def trim(self) -> None:
         """Start anew when full; called between texts, so memory has a bound."""
-        if len(self) >= _CACHED:
+        if len(self) >= self.vocabulary.cached:
             self.reset()
 
     def __missing__(self, unit: str) -> int:
@@ -71,7 +71,7 @@ class Vocabulary:
     proportion to 1 / (r + 1). A unigram vocabulary's scores are used as they are.
     """
 
-    def __init__(self, path: str, best: int = 3):
+    def __init__(self, path: str, best: int = 3, cached: int = 400_000):
         model = sentencepiece.SentencePieceProcessor(model_file=path)
         size = range(model.get_piece_size())
         plain = [i for i in size if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))]
@@ -91,7 +91,7 @@ class Vocabulary:
             self.text_of[i] = bytes([b])
         # Every beginning of a piece; those that are no piece themselves have id -1.
         self.starts = {p[:k]: (-1, 0.0) for p in self.pieces for k in range(1, len(p))} | self.pieces
-        self.best = best
+        self.best, self.cached = best, cached
         self.units = self._units()
         self.found = _Found(self)
 
@@ -221,10 +221,13 @@ def encoded(docs: DataFrame, path: str, rows: int = 500) -> DataFrame:
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         vocabulary = _vocabulary(path, 1)
+        vocabulary.cached = 200_000
+        vocabulary.found.reset()
         for batch in batches:
             for k in range(0, len(batch), rows):
                 part = batch.iloc[k:k + rows]
                 yield pd.DataFrame({"doc_id": part["doc_id"].astype("Int64"), "ids": [None if t is None else vocabulary.encode(t)[0] for t in part["text"]]})
+        vocabulary.found.reset()  # Spark keeps the process for later jobs
 
     return docs.select("doc_id", "text").mapInPandas(run, "doc_id long, ids array<int>")
 
