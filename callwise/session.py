@@ -8,6 +8,7 @@ if it names none.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -60,3 +61,12 @@ def checkpointed(df: DataFrame) -> DataFrame:
 def work_path(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job, under the shared checkpoint folder."""
     return f"{checkpoint_dir(spark).rstrip('/')}/callwise/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def log_path(spark: SparkSession, name: str, data_dir: str) -> str:
+    """The folder where studies of one data folder keep their log, the same in every session.
+
+    Without ``spark.checkpoint.dir`` the log lasts as long as the session.
+    """
+    base = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
+    return f"{base.rstrip('/')}/callwise/{name}-{hashlib.sha256(data_dir.rstrip('/').encode()).hexdigest()[:12]}"
