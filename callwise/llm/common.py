@@ -19,13 +19,14 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def small_batches(spark: SparkSession, rows: int = 2000) -> None:
-    """Let the session send ``rows`` rows at a time to Python.
+def small_batches(spark: SparkSession, rows: int = 2000, size: str = "4m") -> None:
+    """Let the session send at most ``rows`` rows or ``size`` bytes at a time to Python.
 
-    Spark's own 10,000 are too many for whole texts: each batch is held by the
+    Spark's own 10,000 rows are too many for whole texts: each batch is held by the
     executor and by its Python worker at once.
     """
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", rows)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", size)
 
 
 def held_out(doc_id: Column, folds: int, fold: int) -> Column:
