@@ -70,6 +70,15 @@ def _table(counts: pd.DataFrame, key: str, langs: list[str]) -> tuple[dict[str,
     return rows, np.log((seen + smooth) / (seen.sum(axis=0) + smooth * max(1, len(keys)))).astype(np.float32)
 
 
+def _grams(marked: Column, longest: int) -> Column:
+    """All character n-grams of a string, from single characters up to ``longest``."""
+    def of_length(n: int) -> Column:
+        cut = F.transform(F.sequence(F.lit(1), F.length(marked)), lambda at: marked.substr(at, F.lit(n)))
+        return F.filter(cut, lambda gram: F.length(gram) == n)
+
+    return F.flatten(F.array(*map(of_length, range(1, longest + 1))))
+
+
 def fit(labelled: DataFrame, sample_rows: int = 20_000, max_entries: int = 100_000, longest: int = 4) -> LanguageModel:
     """Learn from ``text`` and ``lang``; rows where either is null are left out.
 
@@ -86,10 +95,7 @@ def fit(labelled: DataFrame, sample_rows: int = 20_000, max_entries: int = 100_0
     drawn = rows.where(F.pmod("h", F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20))
     words = drawn.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), 0)).alias("word")).groupBy("lang", "word").agg(F.count("*").alias("n"))
     words = words.persist()
-    marked = F.concat(F.lit("^"), F.col("word"), F.lit("$"))
-    starts = F.sequence(F.lit(1), F.length("word") + 2)
-    grams = words.select("lang", "n", F.explode(F.flatten(F.array(*[
-        F.transform(starts, lambda i, n=n: marked.substr(i, F.lit(n))) for n in range(1, longest + 1)]))).alias("gram"))
+    grams = words.select("lang", "n", F.explode(_grams(F.concat(F.lit("^"), F.col("word"), F.lit("$")), longest)).alias("gram"))
     kept = [df.orderBy(F.desc("n"), *df.columns[:2]).limit(max_entries).toPandas() for df in (
         words.where("n > 1"), grams.groupBy("lang", "gram").agg(F.sum("n").alias("n")))]
     words.unpersist()
