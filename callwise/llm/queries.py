@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callwise.llm import archives, decontaminate, dialogues, language, pieces, pii, quality, simhash, syncmers, token_files
@@ -82,8 +82,11 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts, spans and a digest of the personal data in every document."""
     found = pii.find(table(spark, data_dir, "documents").select("doc_id", "text"))
-    counts = [F.size(F.filter("base_spans", lambda s, k=k: s["rank"] == k)).cast("long").alias(f"n_{pii.KINDS[k]}") for k in range(4)]
-    return found.select("doc_id", *counts, F.sha2(pii.described(F.col("base_spans")), 256).alias("base_sha256"), pii.described(F.col("spans")).alias("spans"))
+
+    def count(rank: int) -> Column:
+        return F.size(F.filter("base_spans", lambda span: span["rank"] == rank)).cast("long").alias(f"n_{pii.KINDS[rank]}")
+
+    return found.select("doc_id", *map(count, range(4)), F.sha2(pii.described(F.col("base_spans")), 256).alias("base_sha256"), pii.described(F.col("spans")).alias("spans"))
 
 
 def piece_encodings(spark: SparkSession, data_dir: str) -> DataFrame:

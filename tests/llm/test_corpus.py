@@ -17,6 +17,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from callwise.llm import archives, components, decontaminate, dialogues, language, pieces, pii, quality, simhash, syncmers, token_files
+from callwise.llm.queries import personal_data
 
 DOCS = "doc_id long, text string, score string, component_id string"
 ODD = [(1, None, "x", None), (2, "", None, "y"), (None, "one two three", "", ""), (3, "one two three", "", ""), (3, "one two three", "", ""), (4, "é " * 30_000, None, None)]
@@ -94,6 +95,12 @@ def test_language_of_held_out_texts_and_odd_rows(spark):
     assert spark.createDataFrame(ask, "text string").select(language.predict(F.col("text"), empty, spark)["lang_pred"]).distinct().collect() == [("und",)]
 
 
+def test_the_model_knows_every_character_sequence_of_its_words(spark):
+    marked = "^abcab$"
+    model = language.fit(spark.createDataFrame([("Abcab", "en")], "text string, lang string"))
+    assert set(model.grams) == {marked[a:a + n] for n in range(1, 5) for a in range(len(marked) - n + 1)}
+
+
 def test_leaks_are_found_and_clean_texts_left_alone(spark):
     items = [(k, words(100 + k, 25 + k)) for k in range(20)] + [(90, None), (91, "")]
     held = [(k, f"{words(200 + k, 90)}. {items[k][1].upper()}! {words(300 + k, 200)}", "", "") for k in range(0, 20, 2)]
@@ -127,6 +134,13 @@ def test_patterns_match_plain_regular_expressions(spark):
     assert {r["k"]: r["s"] for r in rows} == {k: slow_spans(t) for k, t in enumerate(texts)}
 
 
+def test_personal_data_is_counted_by_kind(spark, tmp_path):
+    text = "call +1 476 555 62 91 or +1 476 555 62 92, mail a@b.example, c@d.example and e@f.example, host 10.0.0.1"
+    spark.createDataFrame([(1, text), (2, None), (3, "nobody")], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    counts = {r[0]: tuple(r)[1:5] for r in personal_data(spark, str(tmp_path)).collect()}
+    assert counts == {1: (3, 1, 0, 2), 2: (0, 0, 0, 0), 3: (0, 0, 0, 0)}
+
+
 def test_terms_that_reveal_a_person_go_and_common_ones_stay(spark):
     near = [(k, f"{words(k, 5)} please ask Quillfeather at q.f@mail.example about it {words(50 + k, 5)}") for k in range(5)]
     rest = [(100 + k, f"please ask about it {words(900 + k, 8)}") for k in range(300)]
