@@ -111,6 +111,22 @@ def with_cell_keys(df, sources, names, ignore_case: bool = True):
     return df.select("*", *keys).drop(*tmp, *[f"{t}p" for t in tmp])
 
 
+def with_row_key(df, source: str, name: str, ignore_case: bool = True, tolerance: str | None = None):
+    """Add the array ``name`` of the :func:`normalize_cell` keys of the text array ``source``.
+
+    With a ``tolerance``, numbers are snapped to its multiples.
+    """
+    df = df.withColumn("_texts", F.transform(source, strip_ws))
+    df = df.withColumn("_parts", F.transform("_texts", lambda t: F.when(t.rlike(NUMBER_PATTERN), _decimal_parts(t))))
+
+    def key(text: Column, parts: Column) -> Column:
+        plain = F.coalesce(F.lower(text) if ignore_case else text, F.lit(""))
+        number = let(_place_point(parts), lambda n: snap_to_tolerance(n, tolerance)) if tolerance else _place_point(parts)
+        return F.when(parts.isNull(), plain).otherwise(F.coalesce(number, plain))
+
+    return df.withColumn(name, F.zip_with("_texts", "_parts", key)).drop("_texts", "_parts")
+
+
 def snap_to_tolerance(text: Column, tolerance: str) -> Column:
     """Nearest multiple of ``tolerance`` (halves away from zero), printed canonically.
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from callwise.core import c
 from callwise.operators.encode import MAX_LEVELS
 from callwise.operators.ordinal import ordinal_within, range_bucket
+from callwise.session import checkpointed
 
 # Lookup tables built from a literal mapping are broadcast up to this many entries.
 LOOKUP_BROADCAST_ENTRIES = 100_000
@@ -149,6 +150,21 @@ def top_k(df: DataFrame, col: str, k: int, largest: bool = True, tie: str | None
     return picked.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
+def ranked(df: DataFrame, order: Sequence[Column], by: str, out: str = "position") -> DataFrame:
+    """Number the rows of every ``by`` group 1, 2, ... in ``order``, however large a group is.
+
+    Rows are sorted over the whole cluster; each part then counts on from where the
+    parts before it end. The sorted rows are written once, since a repeated sort may cut
+    its parts elsewhere.
+    """
+    parts = checkpointed(df.repartitionByRange(c(by), *order).withColumn("_part", F.spark_partition_id()))
+    before = Window.partitionBy(c(by)).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = parts.groupBy(c(by), "_part").agg(F.count("*").alias("_rows"))
+    starts = sizes.select(c(by), "_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start"), F.sum("_rows").over(Window.partitionBy(c(by))).alias(f"{out}s"))
+    within = F.row_number().over(Window.partitionBy(c(by), "_part").orderBy(*order))
+    return parts.withColumn("_at", within).join(starts, [by, "_part"]).withColumn(out, F.col("_at") + F.col("_start")).drop("_part", "_at", "_start")
+
+
 def best_by(df: DataFrame, metric: str, key: str, by: Sequence[str] = ()) -> DataFrame:
     """The row with the highest ``metric`` (per ``by`` group); the smallest ``key`` wins a tie."""
     row = F.struct(*[c(n) for n in df.columns])

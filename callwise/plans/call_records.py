@@ -404,3 +404,71 @@ def stratified_folds(spark: SparkSession, data_dir: str, k: int = 5, seed=2024)
 
 def expected_test_rows(n: int, test_size: float = 0.2) -> int:
     return math.ceil(n * test_size)
+
+# ---------------------------------------------------------------- distributions
+
+
+def column_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Histogram of every numeric column, with as many bins as its size and spread call for.
+
+    The number of bins is the larger of Sturges' and the Freedman-Diaconis rule, at most
+    one per whole number of an integer column. Empty bins are listed too.
+    """
+    prospects = load(spark, data_dir, "prospects")
+    whole = [n for n, kind in prospects.dtypes if kind == "bigint"]
+    values = profile.unpivot_numeric(prospects, NUMERIC_FEATURES).where("value is not null").groupBy("column", "value").agg(F.count("*").alias("n"))
+    spread = values.groupBy("column").agg(F.sum("n").alias("rows"), F.min("value").alias("low"), F.max("value").alias("high"))
+    quartiles = profile.quantiles(profile.unpivot_numeric(prospects, NUMERIC_FEATURES), ["column"], {"q25": 0.25, "q75": 0.75}).drop("n")
+    stats = spread.join(quartiles, "column").withColumn("range", F.col("high") - F.col("low"))
+    rounding = 1e-9
+    by_size = F.log2("rows") + 1
+    by_spread = F.try_divide(F.col("range") * F.pow("rows", F.lit(1 / 3)), 2 * (F.col("q75") - F.col("q25")))
+    bins = F.ceil(F.greatest(by_size, by_spread) - rounding)
+    bins = F.when(F.col("range") == 0, 1).when(F.col("column").isin(whole), F.least(bins, F.col("range").cast("long"))).otherwise(bins)
+    stats = stats.select("column", "low", "high", "range", bins.cast("int").alias("bins"))
+    at = F.floor(F.try_divide(F.col("value") - F.col("low"), F.col("range")) * F.col("bins") + F.col("bins") * rounding) + 1
+    counts = values.join(stats, "column").groupBy("column", F.coalesce(F.least(at, "bins"), F.lit(1)).cast("int").alias("bin")).agg(F.sum("n").alias("n"))
+    edges = stats.select("*", F.explode(F.sequence(F.lit(1), F.col("bins"))).alias("bin"))
+
+    def edge(k):
+        return F.when(k == F.col("bins"), F.col("high")).otherwise(F.col("low") + F.col("range") * k / F.col("bins"))
+
+    return edges.join(counts, ["column", "bin"], "left").select(
+        "column", "bin", (F.col("low") + F.col("range") * (F.col("bin") - 1) / F.col("bins")).alias("lower"), edge(F.col("bin")).alias("upper"), F.coalesce("n", F.lit(0)).alias("n"))
+
+
+def holdout_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per batch to be scored and feature: how far its values lie from those trained on.
+
+    ``distance`` is the total variation distance for text and the Kolmogorov-Smirnov
+    distance for numbers; ``unseen`` rows hold a value, or lie outside the range, of training.
+    """
+    features = [n for n in NUMERIC_FEATURES + SEGMENT_FEATURES if n != "month"]
+
+    def counted(df: DataFrame, *by: str) -> DataFrame:
+        cells = [F.struct(F.lit(n).alias("feature"), (F.lit(None) if n in NUMERIC_FEATURES else c(n)).cast("string").alias("text"),
+                          (c(n) if n in NUMERIC_FEATURES else F.lit(None)).cast("double").alias("number")) for n in features]
+        return df.select(*by, F.inline(F.array(*cells))).groupBy(*by, "feature", "text", "number").agg(F.count("*").alias("n"))
+
+    value = ["feature", "text", "number"]
+    filled = F.coalesce("text", F.col("number").cast("string")).isNotNull()
+    trained = counted(labelled_contacts(load(spark, data_dir, "prospects"))).where(filled).withColumnRenamed("n", "trained")
+    batches = counted(load(spark, data_dir, "holdout_rows"), "batch")
+    # Both distances are reached at values of the batch, so only those need both shares.
+    known = trained.unionByName(batches.where(filled).select(*value, F.lit(0).cast("long").alias("trained"))).groupBy(*value).agg(F.sum("trained").alias("trained"))
+    all_values, upto = Window.partitionBy("feature"), Window.partitionBy("feature").orderBy("number").rowsBetween(Window.unboundedPreceding, 0)
+    known = known.select(*value, "trained", F.sum("trained").over(all_values).alias("total"), F.sum("trained").over(upto).alias("upto"),
+                         F.min(F.when(F.col("trained") > 0, F.col("number"))).over(all_values).alias("low"), F.max(F.when(F.col("trained") > 0, F.col("number"))).over(all_values).alias("high"))
+    here = Window.partitionBy("batch", "feature")
+    shares = batches.where(filled).withColumn("rows", F.sum("n").over(here)).withColumn("below", F.sum("n").over(here.orderBy("number").rowsBetween(Window.unboundedPreceding, 0)))
+    shares = shares.withColumnRenamed("feature", "_f").withColumnRenamed("text", "_t").withColumnRenamed("number", "_n").join(
+        known, F.col("_f").eqNullSafe(F.col("feature")) & F.col("_t").eqNullSafe(F.col("text")) & F.col("_n").eqNullSafe(F.col("number")))
+    there, now = F.try_divide(F.col("trained"), F.col("total")), F.col("n") / F.col("rows")
+    gap = F.abs(F.try_divide(F.col("upto"), F.col("total")) - F.col("below") / F.col("rows"))
+    gap_before = F.abs(F.try_divide(F.col("upto") - F.col("trained"), F.col("total")) - (F.col("below") - F.col("n")) / F.col("rows"))
+    outside = F.when(F.col("number").isNull(), F.col("trained") == 0).otherwise(F.coalesce(~F.col("number").between(F.col("low"), F.col("high")), F.lit(True)))
+    found = shares.groupBy("batch", "feature").agg(
+        F.sum(F.when(outside, F.col("n")).otherwise(0)).alias("unseen"),
+        F.when(F.max("number").isNotNull(), F.max(F.greatest(gap, gap_before))).otherwise((F.sum(F.abs(there - now)) + 1 - F.sum(there)) / 2).alias("distance"))
+    sizes = batches.groupBy("batch", "feature").agg(F.sum("n").alias("rows"), F.sum(F.when(filled, 0).otherwise(F.col("n"))).alias("nulls"))
+    return sizes.join(found, ["batch", "feature"], "left").select("batch", "feature", "rows", "nulls", F.coalesce("unseen", F.lit(0)).alias("unseen"), "distance")

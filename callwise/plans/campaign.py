@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from callwise.core import DEFAULT_COSTS, Costs, campaign_value as value_of, safe_ratio
+from callwise.operators import frames
 from callwise.operators.scoring import call_counts, file_checks, mini_lines, prediction_lines
 from callwise.sources import load
 
@@ -632,3 +633,22 @@ SELECT file_name, batch, coalesce(e.expected, 0) AS expected, lines::BIGINT AS l
        (coalesce(e.expected, 0) - covered) = 0 AND repeated = 0 AND foreign_ = 0 AND bad_values = 0 AS valid
 FROM pf LEFT JOIN e USING (batch)
 """
+
+
+def call_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every scored contact of each prediction file, likeliest customer first.
+
+    A contact on several lines counts once, with its highest score; of equal scores the
+    smaller id comes first. ``share`` is how far down the list a position is.
+    """
+    scored = load(spark, data_dir, "predictions").where("score is not null").groupBy("file_name", "holdout_id").agg(F.max("score").alias("score"))
+    placed = frames.ranked(scored, [F.desc("score"), F.asc("holdout_id")], by="file_name")
+    return placed.select("file_name", "position", "holdout_id", "score", (F.col("position") / F.col("positions")).alias("share"))
+
+
+CALL_ORDER_SQL = """
+WITH s AS (SELECT file_name, holdout_id, max(score) AS score FROM predictions WHERE score IS NOT NULL GROUP BY ALL)
+SELECT file_name, row_number() OVER (PARTITION BY file_name ORDER BY score DESC, holdout_id) AS position, holdout_id, score,
+       row_number() OVER (PARTITION BY file_name ORDER BY score DESC, holdout_id) / count(*) OVER (PARTITION BY file_name) AS share
+FROM s
+"""

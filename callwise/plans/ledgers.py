@@ -228,14 +228,15 @@ SELECT (SELECT count(*) FROM ta WHERE result = 'both') AS matched, (SELECT count
 """
 
 
-def write_comparison(a: DataFrame, b: DataFrame, out_dir: str, sep: str = ",") -> dict[str, str]:
+def write_comparison(a: DataFrame, b: DataFrame, out_dir: str, sep: str = ",", ignore_case: bool = True,
+                     tolerance: str | None = None) -> dict[str, str]:
     """Write intersect, left-only, right-only, xor and union files plus the summary.
 
     Every file is a headed CSV under the aligned header; blank cells are written
     as empty fields (not quoted, whitespace kept).
     """
     al = compare.align(a, b)
-    tags = compare.match_rows(a, b, al).persist()
+    tags = compare.match_rows(a, b, al, ignore_case=ignore_case, tolerance=tolerance).persist()
     ra = compare.rows_as_output(a, al, "a", null_as_empty=True)
     rb = compare.rows_as_output(b, al, "b", null_as_empty=True)
     ta = tags.select("side", "row_no", "result")
