@@ -68,36 +68,48 @@ def _key(text: Column) -> Column:
 
 
 def revealing_terms(docs: DataFrame, threshold: float = 0.8, remove: float = 0.95, min_contexts: int = 3, reach: int = 80) -> DataFrame:
-    """Spans of terms that give a nearby protected value away, per distinct text.
+    """Terms that give a protected value in a text away, per distinct text.
 
     A term is judged if it stands within ``reach`` characters of the same value in at
     least ``min_contexts`` different surroundings, so copies of one text prove nothing.
     From a disclosure of ``threshold`` on it is generalised, from ``remove`` on
-    dropped. Returns ``text_key`` and ``terms``, only for texts that have such terms.
+    dropped. Every text that holds the value gets the term, however far apart they
+    stand. Returns ``text_key`` and the lower-case terms ``generalised`` and
+    ``dropped``, only for texts that hold a value with such terms.
     """
     text = F.coalesce("text", F.lit(""))
     held = docs.select(text.alias("text")).select("text", patterned(F.col("text")).alias("spans")).where(F.size("spans") > 0)
-    near = held.select(_key(F.col("text")).alias("text_key"), "text", F.explode("spans").alias("s")).select(
-        "text_key", "s", F.lower(F.expr("substring(text, s.start + 1, s.end - s.start)")).alias("entity"), F.greatest(F.col("s.start") - reach, F.lit(0)).alias("base"),
-        F.expr(f"substring(text, greatest(s.start - {reach}, 0) + 1, s.end + {reach} - greatest(s.start - {reach}, 0))").alias("around"))
-    words = near.select("text_key", "entity", "s", "base", "around", F.xxhash64("around").alias("context"), F.explode(_matches(F.col("around"), _TERM, 4, lambda hit: hit.isNotNull())).alias("w"))
-    # Words at the edges may be cut, and those inside the value go with it.
-    whole = (F.col("w.start") > 0) & (F.col("w.end") < F.length("around")) & ((F.col("base") + F.col("w.end") <= F.col("s.start")) | (F.col("base") + F.col("w.start") >= F.col("s.end")))
-    seen = saved(words.where(whole).select(
-        "text_key", "entity", "context", F.lower(F.expr("substring(around, w.start + 1, w.end - w.start)")).alias("term"), (F.col("base") + F.col("w.start")).alias("start"), (F.col("base") + F.col("w.end")).alias("end")), "contexts")
+    near = saved(held.select(_key(F.col("text")).alias("text_key"), "text", F.length("text").alias("n"), F.explode("spans").alias("s")).select(
+        "text_key", "n", "s", F.lower(F.expr("substring(text, s.start + 1, s.end - s.start)")).alias("entity"), F.greatest(F.col("s.start") - reach, F.lit(0)).alias("base"),
+        F.expr(f"substring(text, greatest(s.start - {reach}, 0) + 1, s.end + {reach} - greatest(s.start - {reach}, 0))").alias("around")), "contexts")
+    words = near.select("text_key", "n", "entity", "s", "base", "around", F.xxhash64("around").alias("context"), F.explode(_matches(F.col("around"), _TERM, 4, lambda hit: hit.isNotNull())).alias("w"))
+    # Words at the edges may be cut, unless the text itself ends there; those inside the value go with it.
+    first, last = F.col("base") == 0, F.col("base") + F.length("around") == F.col("n")
+    whole = (first | (F.col("w.start") > 0)) & (last | (F.col("w.end") < F.length("around"))) & ((F.col("base") + F.col("w.end") <= F.col("s.start")) | (F.col("base") + F.col("w.start") >= F.col("s.end")))
+    seen = words.where(whole).select(
+        "text_key", "entity", "context", F.lower(F.expr("substring(around, w.start + 1, w.end - w.start)")).alias("term"))
     # Texts are counted, not rows, here and below.
     pairs = (seen.groupBy("entity", "term", "context", "text_key").agg(F.lit(1).alias("one"))
              .groupBy("entity", "term", "context").agg(F.count("*").alias("texts"))
              .groupBy("entity", "term").agg(F.count("*").alias("contexts"), F.sum("texts").alias("both")).where(F.col("contexts") >= min_contexts))
     pairs = saved(pairs, "pairs")
-    entities = seen.select("entity", "text_key").distinct().groupBy("entity").agg(F.count("*").alias("with_entity"))
+    holders = near.select("entity", "text_key").distinct()
+    entities = holders.groupBy("entity").agg(F.count("*").alias("with_entity"))
     terms = docs.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_TERM), F.lit(0)))).alias("term")).groupBy("term").agg(F.count("*").alias("with_term"))
     total = F.lit(docs.count())
     content = F.log(total / F.col("with_entity"))
     disclosure = F.when(content > 0, F.log(total * F.least("both", "with_term") / (F.col("with_entity") * F.col("with_term"))) / content).otherwise(0.0)
     judged = pairs.join(entities, "entity").join(terms, "term").select("entity", "term", disclosure.alias("disclosure")).where(F.col("disclosure") >= threshold)
-    rank = F.when(F.col("disclosure") >= remove, 5).otherwise(4)
-    return seen.join(judged, ["entity", "term"]).groupBy("text_key").agg(F.array_sort(F.collect_set(F.struct("start", rank.alias("rank"), "end"))).cast(_SPANS).alias("terms"))
+    dropped = F.col("disclosure") >= remove
+    telling = judged.groupBy("entity").agg(F.collect_set(F.when(~dropped, F.col("term"))).alias("generalised"), F.collect_set(F.when(dropped, F.col("term"))).alias("dropped"))
+    return holders.join(telling, "entity").groupBy("text_key").agg(*[F.array_distinct(F.flatten(F.collect_set(c))).alias(c) for c in ("generalised", "dropped")])
+
+
+def _occurrences(text: Column, terms: Column, rank: int, values: Column) -> Column:
+    """Spans of all places where one of the lower-case ``terms`` stands outside ``values``."""
+    found = _matches(text, _TERM, rank, lambda hit: F.array_contains(terms, F.lower(hit)))
+    outside = F.filter(found, lambda t: ~F.exists(values, lambda v: (v["start"] <= t["start"]) & (t["end"] <= v["end"])))
+    return F.when(F.size(terms) > 0, outside).otherwise(F.array().cast(_SPANS))
 
 
 def find(docs: DataFrame, **limits) -> DataFrame:
@@ -106,9 +118,10 @@ def find(docs: DataFrame, **limits) -> DataFrame:
     ``docs`` needs ``text``. Columns of the same names are replaced. Null texts count
     as empty and have no spans.
     """
-    terms = saved(revealing_terms(docs, **limits), "terms").withColumnsRenamed({"text_key": "_text_key", "terms": "_terms"})
-    found = docs.withColumns({"base_spans": patterned(F.col("text")), "_text_key": _key(F.col("text"))})
-    return found.join(terms, "_text_key", "left").withColumn("spans", F.array_sort(F.concat("base_spans", F.coalesce("_terms", F.array().cast(_SPANS))))).drop("_text_key", "_terms")
+    terms = saved(revealing_terms(docs, **limits), "terms").withColumnsRenamed({"text_key": "_text_key", "generalised": "_generalised", "dropped": "_dropped"})
+    found = docs.withColumns({"base_spans": patterned(F.col("text")), "_text_key": _key(F.col("text"))}).join(terms, "_text_key", "left")
+    told = [_occurrences(F.col("text"), F.col(c), rank, F.col("base_spans")) for c, rank in (("_generalised", 4), ("_dropped", 5))]
+    return found.withColumn("spans", F.array_sort(F.concat("base_spans", *told))).drop("_text_key", "_generalised", "_dropped")
 
 
 def described(spans: Column) -> Column:

@@ -151,6 +151,15 @@ def test_terms_that_reveal_a_person_go_and_common_ones_stay(spark):
     assert all(texts[k] == t for k, t in rest)
 
 
+def test_a_revealing_term_goes_wherever_it_stands(spark):
+    near = [(k, f"Quillfeather {words(k, 3)} q.f@mail.example {words(50 + k, 90)} said quillfeather, {words(70 + k, 3)}") for k in range(4)]
+    far = (4, f"q.f@mail.example {words(60, 90)} Quillfeather")
+    rest = [(100 + k, words(900 + k, 8)) for k in range(300)]
+    found = pii.find(spark.createDataFrame([*near, far, *rest], "doc_id long, text string"))
+    texts = {r["doc_id"]: r["t"] for r in found.select("doc_id", pii.sanitised(F.col("text"), F.col("spans")).alias("t")).collect()}
+    assert len(texts) == 305 and not any("quillfeather" in t.lower() for t in texts.values())
+
+
 def test_fingerprints_of_documents_and_their_neighbours(spark):
     rows = [(10 * k, words(k, 30 + k)) for k in range(40)] + [(5000, None), (5001, words(3, 33))]
     order = sorted(rows, reverse=True, key=lambda r: r[0])
