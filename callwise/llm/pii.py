@@ -88,15 +88,17 @@ def revealing_terms(docs: DataFrame, threshold: float = 0.8, remove: float = 0.9
     whole = (first | (F.col("w.start") > 0)) & (last | (F.col("w.end") < F.length("around"))) & ((F.col("base") + F.col("w.end") <= F.col("s.start")) | (F.col("base") + F.col("w.start") >= F.col("s.end")))
     seen = words.where(whole).select(
         "text_key", "entity", "context", F.lower(F.expr("substring(around, w.start + 1, w.end - w.start)")).alias("term"))
-    # Texts are counted, not rows, here and below.
-    pairs = (seen.groupBy("entity", "term", "context", "text_key").agg(F.lit(1).alias("one"))
-             .groupBy("entity", "term", "context").agg(F.count("*").alias("texts"))
-             .groupBy("entity", "term").agg(F.count("*").alias("contexts"), F.sum("texts").alias("both")).where(F.col("contexts") >= min_contexts))
+    # Distinct texts are counted, not rows, here and below.
+    pairs = seen.groupBy("entity", "term").agg(F.countDistinct("context").alias("contexts"), F.countDistinct("text_key").alias("both")).where(F.col("contexts") >= min_contexts)
     pairs = saved(pairs, "pairs")
     holders = near.select("entity", "text_key").distinct()
     entities = holders.groupBy("entity").agg(F.count("*").alias("with_entity"))
-    terms = docs.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_TERM), F.lit(0)))).alias("term")).groupBy("term").agg(F.count("*").alias("with_term"))
-    total = F.lit(docs.count())
+    # Each of n copies of a text counts as 1 / n; rounding takes away what the sums of such shares are off.
+    keyed = docs.select(_key(F.col("text")).alias("text_key"), "text")
+    copies = saved(keyed.groupBy("text_key").agg(F.count("*").alias("n")), "copies")
+    total = F.lit(copies.count())
+    terms = (keyed.join(copies.where("n > 1"), "text_key", "left").select((1 / F.coalesce("n", F.lit(1))).alias("share"), F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_TERM), F.lit(0)))).alias("term"))
+             .groupBy("term").agg(F.round(F.sum("share")).alias("with_term")))
     content = F.log(total / F.col("with_entity"))
     disclosure = F.when(content > 0, F.log(total * F.least("both", "with_term") / (F.col("with_entity") * F.col("with_term"))) / content).otherwise(0.0)
     judged = pairs.join(entities, "entity").join(terms, "term").select("entity", "term", disclosure.alias("disclosure")).where(F.col("disclosure") >= threshold)

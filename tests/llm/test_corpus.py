@@ -160,6 +160,14 @@ def test_a_revealing_term_goes_wherever_it_stands(spark):
     assert len(texts) == 305 and not any("quillfeather" in t.lower() for t in texts.values())
 
 
+def test_copies_of_a_text_hide_no_revealing_term(spark):
+    near = [(k, f"{words(k, 5)} ask Quillfeather at q.f@mail.example {words(50 + k, 5)}") for k in range(3)]
+    rest = [(100 + k, words(900 + k, 8)) for k in range(300)]
+    found = pii.find(spark.createDataFrame([*near, *[near[0]] * 200, *rest], "doc_id long, text string"))
+    texts = [r["t"] for r in found.select(pii.sanitised(F.col("text"), F.col("spans")).alias("t")).collect()]
+    assert len(texts) == 503 and not any("Quillfeather" in t for t in texts)
+
+
 def test_fingerprints_of_documents_and_their_neighbours(spark):
     rows = [(10 * k, words(k, 30 + k)) for k in range(40)] + [(5000, None), (5001, words(3, 33))]
     order = sorted(rows, reverse=True, key=lambda r: r[0])
