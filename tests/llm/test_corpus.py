@@ -187,6 +187,27 @@ def test_an_anchor_needs_nothing_around_it(spark):
     assert rows[0]["a"] and set(rows[0]["a"]) <= set(rows[1]["a"])
 
 
+def longest_common(a: list[int], b: list[int]) -> int:
+    row = [0] * (len(b) + 1)
+    for x in a:
+        new = [0]
+        for j, y in enumerate(b):
+            new.append(row[j] + 1 if x == y else max(row[j + 1], new[j]))
+        row = new
+    return row[-1]
+
+
+def test_fingerprints_match_by_order_over_the_whole_text(spark):
+    one, two, three = words(21, 400), words(22, 300), words(23, 20)
+    pairs = [(f"{one} {two}", f"{two} {one}"), (f"{one} {three} {two}", f"{one} {two}"), (f"{three} {one}", f"{two} {one}"), (one, two), (one, one), ("", ""), ("", one), ("a b", "a b"), (f"{three} {three} {one}", f"{one} {three}")]
+    a, b = syncmers.fingerprint(F.col("a")), syncmers.fingerprint(F.col("b"))
+    rows = spark.createDataFrame(pairs, "a string, b string").select(a.alias("a"), b.alias("b")).select("*", syncmers.matched(F.col("a"), F.col("b")).alias("m"), syncmers.printed(F.col("a")).alias("pa"), syncmers.printed(F.col("b")).alias("pb")).collect()
+    for r in rows:
+        assert r["m"] == longest_common([x["hash"] for x in r["a"]], [x["hash"] for x in r["b"]])
+        assert len(r["pa"]) == 24 * len(r["a"])
+    assert len(rows[0]["a"]) > 200 and rows[0]["pa"] != rows[0]["pb"]
+
+
 def test_n_best_segmentations_are_those_of_brute_force(vocabulary):
     v = pieces.Vocabulary(vocabulary, best=4)
 
