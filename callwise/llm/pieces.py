@@ -7,10 +7,10 @@ end, so complete segmentations come out in order of score.
 
 from __future__ import annotations
 
-import heapq
 import math
 import re
 from array import array
+from bisect import bisect_right
 from collections.abc import Iterator
 from hashlib import sha256
 from heapq import heappop, heappush
@@ -33,6 +33,7 @@ class _Found(dict):
 
     def reset(self) -> None:
         self.clear()
+        self.others: dict[str, list[tuple[float, list[int]]]] = {}
         size = self.vocabulary.cached
         self.flat, self.starts = array("i"), np.zeros(size + 1, np.int64)
         self.scores = np.zeros(size)
@@ -56,6 +57,12 @@ class _Found(dict):
         self[unit] = row
         return row
 
+    def ways(self, unit: str) -> list[tuple[float, list[int]]]:
+        """All n best segmentations of a unit; kept only for units that some text changes."""
+        if unit not in self.others:
+            self.others[unit] = self.vocabulary.segment(unit)
+        return self.others[unit]
+
     def ids(self, rows: np.ndarray) -> np.ndarray:
         """The ids of the rows' best segmentations, one after the other."""
         starts, sizes = self.starts[rows], self.starts[rows + 1] - self.starts[rows]
@@ -156,30 +163,51 @@ class Vocabulary:
                 break
         return out
 
-    def encode(self, text: str) -> tuple[np.ndarray, list[float]]:
-        """Ids of the best segmentation of a whole text, and the n best scores."""
+    def encode(self, text: str) -> tuple[np.ndarray, list[float], list[np.ndarray]]:
+        """Ids of the best segmentation of a whole text, the n best scores, and the ids of the other n - 1."""
         if not text:
-            return np.empty(0, np.int32), [0.0]
+            return np.empty(0, np.int32), [0.0], []
         mark = [self.bytes[b] for b in SPACE.encode()]
-        ids, total, losses = [], 0.0, []
+        ids, total, size = [], 0.0, 0
+        parts, firsts, n_units = [], [], 0
         for k, part in enumerate(text.split(SPACE)):
             if k:  # the space mark itself, as text, is spelled in bytes
                 ids.append(np.array(mark, np.int32))
                 total += len(mark) * self.byte_score
+                size += len(mark)
             units = self.units.findall(part.replace(" ", SPACE) if k else SPACE + part.replace(" ", SPACE))
             if units:
                 rows = np.fromiter(map(self.found.__getitem__, units), np.int64, len(units))
+                parts.append((units, rows, size))
+                firsts.append(n_units)
+                n_units += len(units)
                 ids.append(self.found.ids(rows))
+                size += len(ids[-1])
                 total += float(self.found.scores[rows].sum())
-                losses.append(self.found.losses[rows])
+        best = np.concatenate(ids)
         # The other segmentations of a text change few units: those that lose least.
-        ways, loss = [0.0], np.concatenate(losses) if losses else np.empty((0, self.best - 1))
-        if self.best > 1 and len(loss):
+        ways: list[tuple[float, tuple[tuple[int, int], ...]]] = [(0.0, ())]
+        if self.best > 1 and parts:
+            loss = np.concatenate([self.found.losses[rows] for _, rows, _ in parts])
             least = np.argsort(loss[:, 0], kind="stable")[:self.best - 1] if len(loss) < 64 else np.argpartition(loss[:, 0], self.best - 2)[:self.best - 1]
-            for row in loss[least]:
-                ways = heapq.nsmallest(self.best, (w + x for w in ways for x in (0.0, *row.tolist()) if x < math.inf))
+            for unit in least.tolist():
+                changed = [(w + x, (*c, (unit, k))) for w, c in ways for k, x in enumerate(loss[unit].tolist(), 1) if x < math.inf]
+                ways = sorted(ways + changed, key=lambda way: way[0])[:self.best]
+        others = [self._changed(best, parts, firsts, changes) for _, changes in ways[1:]]
         self.found.trim()
-        return np.concatenate(ids), [total - w for w in ways]
+        return best, [total - w for w, _ in ways], others
+
+    def _changed(self, ids: np.ndarray, parts: list[tuple[list[str], np.ndarray, int]], firsts: list[int], changes: tuple[tuple[int, int], ...]) -> np.ndarray:
+        """``ids`` with some units segmented otherwise: ``changes`` has each unit's number and which way it takes."""
+        out, at = [], 0
+        for unit, way in sorted(changes):
+            part = bisect_right(firsts, unit) - 1
+            (units, rows, start), k = parts[part], unit - firsts[part]
+            sizes = self.found.starts[rows[:k + 1] + 1] - self.found.starts[rows[:k + 1]]
+            end = start + int(sizes.sum())
+            out += [ids[at:end - int(sizes[-1])], np.array(self.found.ways(units[k])[way][1], np.int32)]
+            at = end
+        return np.concatenate([*out, ids[at:]])
 
     def decode(self, ids) -> str:
         """The text that the ids spell, without the space that encoding puts first."""
@@ -197,57 +225,57 @@ def _vocabulary(path: str, best: int) -> Vocabulary:
 
 
 def encode(text: Column, path: str, best: int = 3) -> Column:
-    """Encode whole texts: a struct of ``ids`` (best segmentation) and ``scores`` (n best).
+    """Encode whole texts: a struct of ``ids`` (best segmentation), ``scores`` (n best) and ``others`` (ids of the rest).
 
     ``path`` is a vocabulary file that every executor can open. A null text gives
-    null ids, an empty one no ids; a text with fewer ways to segment it has fewer
-    scores.
+    nulls, an empty one no ids; a text with fewer ways to segment it has fewer
+    scores and others.
     """
-    @F.pandas_udf("ids array<int>, scores array<double>")
+    @F.pandas_udf("ids array<int>, scores array<double>, others array<array<int>>")
     def of(texts: pd.Series) -> pd.DataFrame:
-        vocabulary, out = _vocabulary(path, best), []
-        for text in texts:
-            ids, scores = vocabulary.encode(text) if text is not None else (None, None)
-            out.append((ids, scores))
-        return pd.DataFrame(out, columns=["ids", "scores"])
+        vocabulary = _vocabulary(path, best)
+        return pd.DataFrame([vocabulary.encode(t) if t is not None else (None, None, None) for t in texts], columns=["ids", "scores", "others"])
 
     return of(text)
 
 
-def encoded(docs: DataFrame, path: str, rows: int = 500) -> DataFrame:
-    """``doc_id`` and piece ``ids`` of every text, ``rows`` at a time to bound memory.
+def encoded(docs: DataFrame, path: str, rows: int = 500, best: int = 3) -> DataFrame:
+    """``doc_id`` and the ``ids``, ``scores`` and ``others`` of every text, ``rows`` at a time to bound memory.
 
-    The same ids as from :func:`encode`, for whole corpora.
+    The same as from :func:`encode`, for whole corpora.
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        vocabulary = _vocabulary(path, 1)
+        vocabulary = _vocabulary(path, best)
         vocabulary.cached = 200_000
         vocabulary.found.reset()
         for batch in batches:
             for k in range(0, len(batch), rows):
                 part = batch.iloc[k:k + rows]
-                yield pd.DataFrame({"doc_id": part["doc_id"].astype("Int64"), "ids": [None if t is None else vocabulary.encode(t)[0] for t in part["text"]]})
+                out = pd.DataFrame([vocabulary.encode(t) if t is not None else (None, None, None) for t in part["text"]], columns=["ids", "scores", "others"])
+                out.insert(0, "doc_id", part["doc_id"].astype("Int64").array)
+                yield out
         vocabulary.found.reset()  # Spark keeps the process for later jobs
 
-    return docs.select("doc_id", "text").mapInPandas(run, "doc_id long, ids array<int>")
+    return docs.select("doc_id", "text").mapInPandas(run, "doc_id long, ids array<int>, scores array<double>, others array<array<int>>")
 
 
 def summary(text: Column, path: str, best: int = 3) -> Column:
-    """Encode whole texts and decode them again; only figures leave the task.
+    """Encode whole texts, decode them again, and describe the result.
 
     A struct of ``n_pieces``, ``ids_sha256`` (of the little-endian 32-bit ids), ``scores``
-    (n best) and ``round_trip`` (the ids spell the text again). Null for a null text.
+    (n best), ``round_trip`` (the ids spell the text again), ``ids`` (best segmentation)
+    and ``others`` (ids of the rest). Null for a null text.
     """
-    @F.pandas_udf("n_pieces long, ids_sha256 string, scores array<double>, round_trip boolean")
+    @F.pandas_udf("n_pieces long, ids_sha256 string, scores array<double>, round_trip boolean, ids array<int>, others array<array<int>>")
     def of(texts: pd.Series) -> pd.DataFrame:
         vocabulary, out = _vocabulary(path, best), []
         for text in texts:
             if text is None:
-                out.append((None, None, None, None))
+                out.append((None,) * 6)
                 continue
-            ids, scores = vocabulary.encode(text)
-            out.append((len(ids), sha256(ids.astype("<i4").tobytes()).hexdigest(), scores, vocabulary.decode(ids.tolist()) == text))
-        return pd.DataFrame(out, columns=["n_pieces", "ids_sha256", "scores", "round_trip"]).astype({"n_pieces": "Int64"})
+            ids, scores, others = vocabulary.encode(text)
+            out.append((len(ids), sha256(ids.astype("<i4").tobytes()).hexdigest(), scores, vocabulary.decode(ids.tolist()) == text, ids, others))
+        return pd.DataFrame(out, columns=["n_pieces", "ids_sha256", "scores", "round_trip", "ids", "others"]).astype({"n_pieces": "Int64"})
 
     return of(text)
 

@@ -90,5 +90,5 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def piece_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document encoded and decoded: pieces, scores of the three best ways, and whether the text came back."""
+    """Every document encoded and decoded: piece ids and scores of the three best ways, and whether the text came back."""
     return table(spark, data_dir, "documents").select("doc_id", pieces.summary(F.col("text"), piece_vocabulary()).alias("s")).select("doc_id", "s.*")

@@ -223,6 +223,20 @@ def test_n_best_segmentations_are_those_of_brute_force(vocabulary):
     assert v.encode("in. a")[1] == pytest.approx(sorted(every("▁in.▁a"), reverse=True)[:4])
 
 
+def test_every_one_of_the_best_ways_has_its_ids(spark, vocabulary):
+    v = pieces.Vocabulary(vocabulary)
+    score = dict(v.pieces.values())
+    texts = ["in. a", "▁ mark ▁ there", "x😀the", words(2, 200), "", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    whole = docs.select("doc_id", pieces.summary(F.col("text"), vocabulary).alias("s")).select("doc_id", "s.ids", "s.scores", "s.others")
+    for rows in (pieces.encoded(docs, vocabulary).collect(), whole.collect()):
+        for r in rows:
+            if texts[r["doc_id"]]:
+                ways = [r["ids"], *r["others"]]
+                assert len(set(map(tuple, ways))) == 3 and all(v.decode(ids) == texts[r["doc_id"]] for ids in ways)
+                assert [sum(score.get(i, v.byte_score) for i in ids) for ids in ways] == pytest.approx(r["scores"])
+
+
 def test_texts_survive_encoding(spark, vocabulary):
     texts = [None, "", " ", "  a  b\n", "▁ mark ▁", "日本😀\x00", words(1, 3000)]
     coded = spark.createDataFrame([(t,) for t in texts], "t string").select("t", pieces.encode(F.col("t"), vocabulary)["ids"].alias("ids"), pieces.summary(F.col("t"), vocabulary).alias("s"))
