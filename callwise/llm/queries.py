@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callwise.llm import archives, decontaminate, dialogues, language, pieces, pii, quality, simhash, syncmers, token_files
+from callwise.llm import archives, collocations, decontaminate, dialogues, language, pieces, pii, quality, simhash, syncmers, token_files, vectors
 from callwise.llm.common import held_out, saved, small_batches
 
 
@@ -92,3 +92,13 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def piece_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document encoded and decoded: piece ids and scores of the three best ways, and whether the text came back."""
     return table(spark, data_dir, "documents").select("doc_id", pieces.summary(F.col("text"), piece_vocabulary()).alias("s")).select("doc_id", "s.*")
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strongest word combinations of every language."""
+    return collocations.collocations(table(spark, data_dir, "documents"))
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and group of every embedding."""
+    return vectors.near_duplicates(table(spark, data_dir, "embeddings"))
