@@ -179,7 +179,7 @@ def scored(phrases: DataFrame, sizes: DataFrame) -> DataFrame:
     return best.join(longer, ["lang", "phrase"], "left").select("lang", "phrase", "s.a", "s.l", "s.r", "s.n", "s.score", F.greatest("first.l", "last.r").alias("edge"), F.coalesce(F.col("longer") >= F.col("s.a"), F.lit(False)).alias("same"))
 
 
-def collocations(docs: DataFrame, top: int = 2000, least: int = 100, longest: int = 5, bits: int = 26, share: float = 0.02) -> DataFrame:
+def collocations(docs: DataFrame, top: int = 2000, least: int = 100, longest: int = 5, bits: int = 26, share: float = 0.2) -> DataFrame:
     """The ``top`` phrases of each language: ``lang``, ``rank``, ``phrase``, ``a``, ``l``, ``r``, ``n``, ``score``.
 
     Takes ``text`` and ``lang``; other columns are ignored. A null text is empty, a null
