@@ -22,10 +22,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SPACE = "▁"  # stands for a space inside pieces
+_UNIT = 250  # bytes that one remembered unit takes besides its text and ids
 
 
 class _Found(dict):
-    """Row numbers of searched units; the rows hold their ids, scores and losses."""
+    """Row numbers of units seen before; the rows hold their ids, score and what the second-best way loses."""
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
@@ -34,38 +35,42 @@ class _Found(dict):
     def reset(self) -> None:
         self.clear()
         self.others: dict[str, list[tuple[float, list[int]]]] = {}
-        size = self.vocabulary.cached
-        self.flat, self.starts = array("i"), np.zeros(size + 1, np.int64)
-        self.scores = np.zeros(size)
-        self.losses = np.zeros((size, self.vocabulary.best - 1))
+        self.flat, self.starts = array("i"), array("q", [0])
+        self.scores, self.losses = array("d"), array("d")
+        self.held = 0
 
     def trim(self) -> None:
         """Start anew when full; called between texts, so memory has a bound."""
-        if len(self) >= self.vocabulary.cached:
+        if self.held > self.vocabulary.cached:
             self.reset()
 
     def __missing__(self, unit: str) -> int:
-        row, ways = len(self), self.vocabulary.segment(unit)
-        if row == len(self.scores):  # one very long text
-            self.starts = np.concatenate((self.starts, np.zeros(row, np.int64)))
-            self.scores = np.concatenate((self.scores, np.zeros(row)))
-            self.losses = np.concatenate((self.losses, np.zeros_like(self.losses)))
-        self.flat.extend(ways[0][1])
-        self.starts[row + 1] = len(self.flat)
-        self.scores[row] = ways[0][0]
-        self.losses[row] = [ways[0][0] - ways[k][0] if k < len(ways) else math.inf for k in range(1, self.vocabulary.best)]
-        self[unit] = row
+        row = self[unit] = len(self.scores)
+        score, ids, loss = self.vocabulary.best_two(unit)
+        self.flat.extend(ids)
+        self.starts.append(len(self.flat))
+        self.scores.append(score)
+        self.losses.append(loss)
+        self.held += _UNIT + 4 * len(unit)
         return row
 
     def ways(self, unit: str) -> list[tuple[float, list[int]]]:
-        """All n best segmentations of a unit; kept only for units that some text changes."""
+        """All n best segmentations of a unit, the one in use first; kept only for units that some text changes."""
         if unit not in self.others:
-            self.others[unit] = self.vocabulary.segment(unit)
+            row = self[unit]
+            used = self.flat[self.starts[row]:self.starts[row + 1]].tolist()
+            self.others[unit] = sorted(self.vocabulary.segment(unit), key=lambda way: way[1] != used)
+            self.held += self.vocabulary.best * (_UNIT + 40 * len(used))
         return self.others[unit]
 
+    def sizes(self, rows: np.ndarray) -> np.ndarray:
+        """How many ids the rows have."""
+        starts = np.frombuffer(self.starts, np.int64)
+        return starts[rows + 1] - starts[rows]
+
     def ids(self, rows: np.ndarray) -> np.ndarray:
         """The ids of the rows' best segmentations, one after the other."""
-        starts, sizes = self.starts[rows], self.starts[rows + 1] - self.starts[rows]
+        starts, sizes = np.frombuffer(self.starts, np.int64)[rows], self.sizes(rows)
         at = np.arange(int(sizes.sum())) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
         return np.frombuffer(self.flat, np.int32)[at] if len(at) else np.empty(0, np.int32)
 
@@ -78,7 +83,7 @@ class Vocabulary:
     proportion to 1 / (r + 1). A unigram vocabulary's scores are used as they are.
     """
 
-    def __init__(self, path: str, best: int = 3, cached: int = 400_000):
+    def __init__(self, path: str, best: int = 3, cached: int = 64 << 20):
         model = sentencepiece.SentencePieceProcessor(model_file=path)
         size = range(model.get_piece_size())
         plain = [i for i in size if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))]
@@ -115,6 +120,47 @@ class Vocabulary:
                 return re.compile(rf"{SPACE}*[^{SPACE}]+|{SPACE}+")
             mixed += "".join(sorted(across))
 
+    def best_two(self, unit: str) -> tuple[float, list[int], float]:
+        """Score and piece ids of the best segmentation, and how much less the second best scores.
+
+        The forward pass of :meth:`segment` alone, with the two best scores at every position.
+        """
+        get, n = self.starts.get, len(unit)
+        first, second = [-math.inf] * (n + 1), [-math.inf] * (n + 1)
+        into: list = [None] * (n + 1)
+        first[0] = 0.0
+        for start in range(n):
+            so_far, other, whole = first[start], second[start], False
+            for end in range(start + 1, n + 1):
+                found = get(unit[start:end])
+                if found is None:
+                    break
+                piece, score = found
+                if piece >= 0:
+                    if end == start + 1:
+                        whole = True
+                    total, before = so_far + score, first[end]
+                    if total >= before:
+                        after = other + score
+                        second[end] = before if before > after else after
+                        first[end], into[end] = total, (start, piece)
+                    elif total > second[end]:
+                        second[end] = total
+            if not whole:
+                spelled = [self.bytes[b] for b in unit[start].replace(SPACE, " ").encode()]
+                total, other = (x + self.byte_score * len(spelled) for x in (so_far, other))
+                if total >= first[start + 1]:
+                    second[start + 1] = max(first[start + 1], other)
+                    first[start + 1], into[start + 1] = total, (start, spelled)
+                else:
+                    second[start + 1] = max(second[start + 1], total)
+        ids: list[int] = []
+        end = n
+        while end:
+            end, piece = into[end]
+            ids.extend(reversed(piece)) if isinstance(piece, list) else ids.append(piece)
+        return first[n], ids[::-1], first[n] - second[n]
+
     def segment(self, unit: str, best: int | None = None) -> list[tuple[float, list[int]]]:
         """The best segmentations of one string, as (score, piece ids), best first.
 
@@ -183,15 +229,17 @@ class Vocabulary:
                 n_units += len(units)
                 ids.append(self.found.ids(rows))
                 size += len(ids[-1])
-                total += float(self.found.scores[rows].sum())
+                total += float(np.frombuffer(self.found.scores)[rows].sum())
         best = np.concatenate(ids)
         # The other segmentations of a text change few units: those that lose least.
         ways: list[tuple[float, tuple[tuple[int, int], ...]]] = [(0.0, ())]
         if self.best > 1 and parts:
-            loss = np.concatenate([self.found.losses[rows] for _, rows, _ in parts])
-            least = np.argsort(loss[:, 0], kind="stable")[:self.best - 1] if len(loss) < 64 else np.argpartition(loss[:, 0], self.best - 2)[:self.best - 1]
-            for unit in least.tolist():
-                changed = [(w + x, (*c, (unit, k))) for w, c in ways for k, x in enumerate(loss[unit].tolist(), 1) if x < math.inf]
+            loss = np.frombuffer(self.found.losses)[np.concatenate([rows for _, rows, _ in parts])]
+            least = np.argsort(loss, kind="stable")[:self.best - 1] if len(loss) < 64 else np.argpartition(loss, self.best - 2)[:self.best - 1]
+            for unit in least[loss[least] < math.inf].tolist():
+                part = bisect_right(firsts, unit) - 1
+                found = self.found.ways(parts[part][0][unit - firsts[part]])
+                changed = [(w + max(0.0, found[0][0] - score), (*c, (unit, k))) for w, c in ways for k, (score, _) in enumerate(found[1:], 1)]
                 ways = sorted(ways + changed, key=lambda way: way[0])[:self.best]
         others = [self._changed(best, parts, firsts, changes) for _, changes in ways[1:]]
         self.found.trim()
@@ -203,7 +251,7 @@ class Vocabulary:
         for unit, way in sorted(changes):
             part = bisect_right(firsts, unit) - 1
             (units, rows, start), k = parts[part], unit - firsts[part]
-            sizes = self.found.starts[rows[:k + 1] + 1] - self.found.starts[rows[:k + 1]]
+            sizes = self.found.sizes(rows[:k + 1])
             end = start + int(sizes.sum())
             out += [ids[at:end - int(sizes[-1])], np.array(self.found.ways(units[k])[way][1], np.int32)]
             at = end
@@ -246,8 +294,6 @@ def encoded(docs: DataFrame, path: str, rows: int = 500, best: int = 3) -> DataF
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         vocabulary = _vocabulary(path, best)
-        vocabulary.cached = 200_000
-        vocabulary.found.reset()
         for batch in batches:
             for k in range(0, len(batch), rows):
                 part = batch.iloc[k:k + rows]
