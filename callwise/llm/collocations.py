@@ -71,10 +71,10 @@ def _groups(columns: list[np.ndarray], below: int) -> tuple[np.ndarray, np.ndarr
 
 
 class _Counter:
-    """Counts the phrases of one length in many texts at once."""
+    """Counts the phrases of some lengths in many texts at once."""
 
-    def __init__(self, length: int, grown: Filter | None, edges: Filter | None):
-        self.length, self.grown, self.edges = length, grown, edges
+    def __init__(self, lengths: range, grown: Filter | None, edges: Filter | None):
+        self.lengths, self.grown, self.edges = lengths, grown, edges
         self.reset()
 
     def reset(self) -> None:
@@ -99,7 +99,7 @@ class _Counter:
             for word, row in ids.items():
                 names[row] = word
         of = [lang.encode() for lang in self.ids]
-        tokens = np.concatenate(self.parts) if self.parts else np.empty(0, np.int64)
+        tokens = np.concatenate([np.empty(0, np.int64), *self.parts])
 
         def phrases(columns: list[np.ndarray]) -> list[bytes]:
             return list(map(b" ".join, zip(*(map(names.__getitem__, c.tolist()) for c in columns))))
@@ -107,31 +107,37 @@ class _Counter:
         def hashes(columns: list[np.ndarray]) -> np.ndarray:
             return np.fromiter((_hash(of[k], p) for k, p in zip(langs[columns[0]].tolist(), phrases(columns))), np.uint64, len(columns[0]))
 
-        words = np.arange(size)
+        spoken = list(self.ids)
+
+        def table(at: np.ndarray, n: int) -> pd.DataFrame:
+            columns = [tokens[at + k] for k in range(n)]
+            first, _, seen = _groups(columns, size) if len(at) else (at, at, at)
+            columns = [c[first] for c in columns]
+            texts = {"lang": [spoken[k] for k in langs[columns[0]]], "phrase": [p.decode() for p in phrases(columns)]}
+            return pd.DataFrame(texts, dtype=object).assign(n=seen)
+
         alive = np.array([name != _END for name in names], bool)
-        at = np.flatnonzero(alive[tokens]) if len(tokens) else tokens
-        columns = [tokens[at]]
-        if self.length > 1:
-            known = hashes([words])
-            alive &= self.grown.has(known)
-            edge = alive & self.edges.has(known)
-            may = alive[tokens]  # whether the phrase that begins here can be frequent
-            for n in range(2, self.length + 1):
-                may = may[:-1] & may[1:]
-                at = np.flatnonzero(may & (edge[tokens[:len(may)]] | edge[tokens[n - 1:]]))
+        if self.lengths[0] == 1:
+            return table(np.flatnonzero(alive[tokens]), 1)
+        known = hashes([np.arange(size)])
+        alive &= self.grown.has(known)
+        edge = alive & self.edges.has(known)
+        may = alive[tokens]  # whether the phrase that begins here can be frequent
+        out = []
+        for n in range(2, self.lengths[-1] + 1):
+            may = may[:-1] & may[1:]
+            at = np.flatnonzero(may & (edge[tokens[:len(may)]] | edge[tokens[n - 1:]]))
+            if n in self.lengths:
+                out.append(table(at, n))
+            elif len(at):
                 columns = [tokens[at + k] for k in range(n)]
-                if n < self.length and len(at):
-                    first, group, _ = _groups(columns, size)
-                    may[at] = self.grown.has(hashes([c[first] for c in columns]))[group]
-        first, _, seen = _groups(columns, size) if len(at) else (at, at, at)
-        columns = [c[first] for c in columns]
-        spoken = list(self.ids)
-        texts = {"lang": [spoken[k] for k in langs[columns[0]]], "phrase": [p.decode() for p in phrases(columns)]}
-        return pd.DataFrame(texts, dtype=object).assign(n=seen)
+                first, group, _ = _groups(columns, size)
+                may[at] = self.grown.has(hashes([c[first] for c in columns]))[group]
+        return pd.concat(out)
 
 
-def occurrences(docs: DataFrame, length: int, grown: Filter | None = None, edges: Filter | None = None, at_once: int = 1_000_000) -> DataFrame:
-    """Count phrases of ``length`` words: ``lang``, ``phrase``, ``n``.
+def occurrences(docs: DataFrame, lengths: range, grown: Filter | None = None, edges: Filter | None = None, at_once: int = 1_000_000) -> DataFrame:
+    """Count phrases of ``lengths`` words (1 alone, or more): ``lang``, ``phrase``, ``n``.
 
     Of phrases of several words only those count that begin or end with a word in
     ``edges`` and whose words, and shorter phrases that were counted, are in ``grown``.
@@ -140,7 +146,7 @@ def occurrences(docs: DataFrame, length: int, grown: Filter | None = None, edges
     shared = spark.sparkContext.broadcast((grown, edges))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counter = _Counter(length, *shared.value)
+        counter = _Counter(lengths, *shared.value)
         for batch in batches:
             for lang, text in zip(batch["lang"], batch["text"]):
                 counter.add(lang, text)
@@ -194,7 +200,7 @@ def collocations(docs: DataFrame, top: int = 2000, least: int = 100, longest: in
     ``2 ** bits`` bits.
     """
     docs = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    every = saved(occurrences(docs, 1), "words")
+    every = saved(occurrences(docs, range(1, 2)), "words")
     sizes = saved(every.groupBy("lang").agg(F.sum("n").alias("n")), "languages")
     frequent = saved(every.where(F.col("n") >= least), "frequent-words")
     total = {r["lang"]: r["n"] for r in sizes.collect()}
@@ -208,8 +214,9 @@ def collocations(docs: DataFrame, top: int = 2000, least: int = 100, longest: in
         here = F.col("lang").isin(list(limits))
         counted = frequent.where(here)
         edges = Filter(counted.where(F.col("n") <= limit), bits)
-        for length in range(2, longest + 1):
-            found = occurrences(docs.where(here), length, Filter(counted, bits), edges).where(F.col("n") >= least)
+        # Few pairs are frequent, so longer phrases made of them are counted together.
+        for lengths in filter(None, (range(2, 3), range(3, longest + 1))):
+            found = occurrences(docs.where(here), lengths, Filter(counted, bits), edges).where(F.col("n") >= least)
             counted = counted.union(saved(found, "phrases"))
         # Of phrases with both ends within the limit, all parts and all longer phrases are counted.
         whole = scored(counted, sizes).where(~F.col("same") & (F.col("edge") <= limit)).drop("same", "edge")

@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import math
 import re
+import sys
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 UNKNOWN = "und"
-_WORDS = re.compile(r"[^\W\d_]+")
+# Number signs such as fractions count as word characters, but they are no letters.
+_SIGNS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isnumeric() and not c.isalpha() and not c.isdecimal())
+_WORDS = re.compile(rf"[^\W\d_{_SIGNS}]+")
 _CACHED = 100_000
 
 
@@ -83,8 +86,9 @@ def fit(labelled: DataFrame, sample_rows: int = 20_000, max_entries: int = 100_0
     """Learn from ``text`` and ``lang``; rows where either is null are left out.
 
     The model is fitted on about ``sample_rows`` rows per language, drawn by a hash
-    of the row, and keeps the ``max_entries`` most frequent words and n-grams. These
-    bounds also bound what is sent to the tasks. Without labelled rows the model
+    of the row. It knows ``max_entries`` words and as many n-grams: the most frequent of
+    each language, in equal numbers, with their counts in all languages. These bounds also
+    bound what is sent to the tasks. Without labelled rows the model
     knows no language and :func:`predict` answers ``und``.
     """
     rows = labelled.select("text", "lang", F.xxhash64(*[F.col(f"`{c}`") for c, kind in labelled.dtypes if "map" not in kind]).alias("h")).where("text is not null and lang is not null")
@@ -96,8 +100,14 @@ def fit(labelled: DataFrame, sample_rows: int = 20_000, max_entries: int = 100_0
     words = drawn.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), 0)).alias("word")).groupBy("lang", "word").agg(F.count("*").alias("n"))
     words = words.persist()
     grams = words.select("lang", "n", F.explode(_grams(F.concat(F.lit("^"), F.col("word"), F.lit("$")), longest)).alias("gram"))
-    kept = [df.orderBy(F.desc("n"), *df.columns[:2]).limit(max_entries).toPandas() for df in (
-        words.where("n > 1"), grams.groupBy("lang", "gram").agg(F.sum("n").alias("n")))]
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "key"))
+
+    def most_frequent(counts: DataFrame, key: str) -> pd.DataFrame:
+        counts = counts.withColumnRenamed(key, "key")
+        chosen = counts.withColumn("place", place).where(F.col("place") <= max(1, max_entries // len(sizes))).select("key").distinct()
+        return counts.join(chosen, "key").select("lang", F.col("key").alias(key), "n").toPandas()
+
+    kept = [most_frequent(words, "word"), most_frequent(grams.groupBy("lang", "gram").agg(F.sum("n").alias("n")), "gram")]
     words.unpersist()
     langs = sorted(sizes)
     (by_word, word_scores), (by_gram, gram_scores) = _table(kept[0], "word", langs), _table(kept[1], "gram", langs)

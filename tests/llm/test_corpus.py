@@ -302,3 +302,16 @@ def test_pair_tables_learn_what_single_features_cannot():
     labels = ((rows[:, 2] > 0.5) ^ (rows[:, 5] > 0.5)).astype(float)
     model = quality.boost(rows, labels)
     assert model.pairs[0] == (2, 5) and ((model.score(rows) > 0.5) == labels).mean() > 0.95
+
+
+def test_number_signs_are_no_letters(spark):
+    model = language.fit(spark.createDataFrame([("ab", "en")], "text string, lang string"))
+    signs = spark.createDataFrame([("½ ²",), ("①",), ("12 Ⅷ",), ("一",), ("½a",)], "text string").coalesce(1)
+    assert [r[0] for r in signs.select(language.predict(F.col("text"), model, spark)["lang_pred"]).collect()] == ["und"] * 3 + ["en"] * 2
+
+
+def test_a_small_language_keeps_its_words(spark):
+    large = [(words(k, 200), "en") for k in range(60)]
+    small = "zaq wsx cde rfv bgt"
+    model = language.fit(spark.createDataFrame([*large, (small, "xx")], "text string, lang string"), max_entries=400)
+    assert set(small.split()) <= set(model.words) and len(model.words) <= 400
