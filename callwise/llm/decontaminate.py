@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import string
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import repeat
 
@@ -23,6 +23,7 @@ from callwise.llm.common import saved
 
 _APART = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 _BLOCK = 8
+_ROUNDING = 1e-9
 _FIELDS = ("item_id", "score", "shingle_overlap", "question_overlap", "answer_overlap")
 _FOUND = "array<struct<item_id:bigint,score:double,shingle_overlap:double,question_overlap:double,answer_overlap:double>>"
 
@@ -32,36 +33,56 @@ def words(text: str | None) -> list[bytes]:
     return (text or "").lower().encode().translate(_APART).split()
 
 
+@dataclass
+class Item:
+    """A benchmark item: its words, and of each how many items of the whole benchmark have it."""
+
+    id: int
+    words: list[bytes]
+    items_with: dict[bytes, int]
+
+
 @dataclass
 class Index:
-    """Items as word numbers, and each term's share of an item's full BM25 score."""
+    """Items as word numbers, and posting lists with each term's share of an item's full BM25 score.
+
+    The items that hold a term lie together, block by block; ``starts`` has the beginning
+    of each term's part of each block.
+    """
 
     ids: list[int]
     items: list[np.ndarray]
     terms: dict[bytes, int]
-    shares: np.ndarray  # term x item
+    starts: np.ndarray
+    columns: np.ndarray
+    shares: np.ndarray
     maxima: np.ndarray  # term x block
     stride: int
 
 
-def build_index(rows: Iterable[tuple[int, list[bytes]]], k1: float = 1.2, b: float = 0.75) -> Index:
-    """Index items given as (id, words)."""
-    rows = list(rows)
+def build_index(rows: list[Item], stride: int, n_items: int, mean: float, k1: float = 1.2, b: float = 0.75) -> Index:
+    """Index some of a benchmark's ``n_items`` items, which have ``mean`` words on average.
+
+    Passages of two strides are searched, one beginning at every stride.
+    """
     terms: dict[bytes, int] = {}
-    items = [np.array([terms.setdefault(w, len(terms)) for w in ws]) for _, ws in rows]
-    counts = [Counter(x.tolist()) for x in items]
-    n_with = np.zeros(len(terms))
-    for c in counts:
-        n_with[list(c)] += 1
-    idf = np.log1p((len(items) - n_with + 0.5) / (n_with + 0.5))
-    mean = np.mean([len(x) for x in items])
-    width = -(-len(items) // _BLOCK) * _BLOCK
-    shares = np.zeros((len(terms), width), np.float32)
-    for col, c in enumerate(counts):
-        at, tf = np.array(list(c)), np.array(list(c.values()), float)
-        weight = idf[at] * tf * (k1 + 1) / (tf + k1 * (1 - b + b * len(items[col]) / mean))
-        shares[at, col] = weight / weight.sum()
-    return Index([i for i, _ in rows], items, terms, shares, shares.reshape(len(terms), -1, _BLOCK).max(axis=2), max(32, *map(len, items)))
+    items = [np.array([terms.setdefault(w, len(terms)) for w in row.words]) for row in rows]
+    term, column, share = [], [], []
+    for k, (row, item) in enumerate(zip(rows, items)):
+        own = Counter(row.words)
+        n_with, tf = (np.array([c[w] for w in own], float) for c in (row.items_with, own))
+        weight = np.log1p((n_items - n_with + 0.5) / (n_with + 0.5)) * tf * (k1 + 1) / (tf + k1 * (1 - b + b * len(item) / mean))
+        term.append([terms[w] for w in own])
+        column.append(np.full(len(own), k))
+        share.append(weight / weight.sum())
+    term, column, share = (np.concatenate(x) for x in (term, column, share))
+    blocks = -(-len(rows) // _BLOCK)
+    place = term * blocks + column // _BLOCK
+    order = np.lexsort((column, place))
+    maxima = np.zeros(len(terms) * blocks)
+    np.maximum.at(maxima, place, share)
+    starts = np.searchsorted(place[order], np.arange(len(maxima) + 1))
+    return Index([row.id for row in rows], items, terms, starts, column[order] % _BLOCK, share[order], maxima.reshape(-1, blocks), stride)
 
 
 def _shingles(x: np.ndarray, size: int) -> set[tuple[int, ...]]:
@@ -104,12 +125,14 @@ class _Searcher:
         size = np.diff(np.r_[begin, len(passage)])
         bounds = np.add.reduceat(index.maxima[term], begin, axis=0)
         found: dict[tuple[int, int], tuple[float, ...]] = {}
-        for block in np.flatnonzero((bounds >= self.threshold).any(axis=0)):
-            open_ = bounds[:, block] >= self.threshold
-            rows = np.repeat(open_, size)
-            starts = np.cumsum(size[open_]) - size[open_]
-            scores = np.add.reduceat(index.shares[term[rows], block * _BLOCK:(block + 1) * _BLOCK], starts, axis=0)
-            for hit, col in zip(*np.nonzero(scores >= self.threshold)):
+        for block in np.flatnonzero((bounds >= self.threshold - _ROUNDING).any(axis=0)):
+            open_ = bounds[:, block] >= self.threshold - _ROUNDING
+            terms = term[np.repeat(open_, size)] * index.maxima.shape[1] + block
+            count = index.starts[terms + 1] - index.starts[terms]
+            posting = np.arange(count.sum()) + np.repeat(index.starts[terms] - np.cumsum(count) + count, count)
+            row = np.repeat(np.repeat(np.arange(open_.sum()), size[open_]), count)
+            scores = np.bincount(row * _BLOCK + index.columns[posting], index.shares[posting], open_.sum() * _BLOCK).reshape(-1, _BLOCK)
+            for hit, col in zip(*np.nonzero(scores >= self.threshold - _ROUNDING)):
                 at = int(passage[begin[open_][hit]])
                 d = int(np.searchsorted(base, at, "right")) - 1
                 start = int(edge[d] + (at - base[d]) * stride)
@@ -118,7 +141,7 @@ class _Searcher:
                 shingles, question, answer = self.parts[item]
                 seen = set(window.tolist())
                 got = (float(scores[hit, col]), _share(shingles, _shingles_like(window, shingles)), _share(question, seen), _share(answer, seen))
-                if min(got[1:]) >= self.overlap:
+                if min(got[2:]) >= self.overlap:
                     key = int(doc[edge[d]]), item
                     found[key] = max(found.get(key, got), got)
         return found
@@ -154,20 +177,29 @@ def matches(text: Column, index: Index, spark: SparkSession, threshold: float =
     return of(text)
 
 
-def _slices(items: DataFrame, max_words: int, max_items: int = 1024) -> Iterator[list[tuple[int, list[bytes]]]]:
-    """Items in groups small enough to send to every task."""
-    group, held = [], 0
-    for row in items.select("item_id", "text").toLocalIterator():
-        ws = words(row["text"])
-        if not ws:
-            continue
-        if group and (held + len(ws) > max_words or len(group) == max_items):
-            yield group
+def _indexes(items: DataFrame, max_words: int, max_items: int = 1024) -> Iterator[Index]:
+    """Indexes of items small enough to send to every task.
+
+    Term counts and the mean length are those of the whole benchmark, and items of an index
+    have about the same length, so what is found doesn't depend on the index an item lies in.
+    """
+    split = F.pandas_udf(lambda texts: pd.Series([[w.decode() for w in words(t)] for t in texts]), "array<string>")
+    rows = items.select("item_id", split("text").alias("words")).where(F.size("words") > 0)
+    stride = F.greatest(F.lit(64), F.pow(2, F.ceil(F.log2(F.size("words"))))).cast("int")
+    rows = saved(rows.select("*", F.monotonically_increasing_id().alias("row"), stride.alias("stride")), "items")
+    n_items, mean = rows.agg(F.count("*"), F.avg(F.size("words"))).first()
+    terms = rows.select("row", F.explode(F.array_distinct("words")).alias("word"))
+    counted = terms.join(terms.groupBy("word").count(), "word").groupBy("row").agg(F.map_from_entries(F.collect_list(F.struct("word", "count"))).alias("with"))
+    group, held, stride = [], 0, 0
+    for row in rows.join(counted, "row").orderBy("stride", "row").select("item_id", "words", "with", "stride").toLocalIterator():
+        if group and (held + len(row["words"]) > max_words or len(group) == max_items or row["stride"] != stride):
+            yield build_index(group, stride, n_items, mean)
             group, held = [], 0
-        group.append((row["item_id"], ws))
-        held += len(ws)
+        stride = row["stride"]
+        group.append(Item(row["item_id"], [w.encode() for w in row["words"]], {w.encode(): n for w, n in row["with"].items()}))
+        held += len(row["words"])
     if group:
-        yield group
+        yield build_index(group, stride, n_items, mean)
 
 
 def contaminated(docs: DataFrame, items: DataFrame, threshold: float = 0.5, overlap: float = 0.8, shingle: int = 5, index_words: int = 50_000) -> DataFrame:
@@ -175,25 +207,25 @@ def contaminated(docs: DataFrame, items: DataFrame, threshold: float = 0.5, over
 
     ``docs`` has ``doc_id`` and ``text``, ``items`` has ``item_id`` and ``text``; other
     columns are ignored. A passage is retrieved if it reaches ``threshold`` of the
-    score that the item gives itself. It counts if it holds at least ``overlap`` of
-    the item's ``shingle``-word shingles, of the distinct words of its question (the
-    first two thirds) and of its answer (the rest). An item of fewer words is one
-    shingle. Null texts and texts without words match nothing; repeated rows give
+    score that the item gives itself. It counts if it holds at least ``overlap`` of the
+    distinct words of the item's question (the first two thirds) and of its answer (the
+    rest). ``shingle_overlap`` tells how much of the item stands there word for word: the
+    share of its ``shingle``-word shingles; an item of fewer words is one shingle. Null texts and texts without words match nothing; repeated rows give
     repeated results.
 
     One index holds at most ``index_words`` words or one item; more items are searched
     in further passes over the texts.
     """
     out = None
-    for group in _slices(items, index_words):
-        found = docs.select("doc_id", F.inline(matches(F.col("text"), build_index(group), docs.sparkSession, threshold, overlap, shingle)))
+    for index in _indexes(items, index_words):
+        found = docs.select("doc_id", F.inline(matches(F.col("text"), index, docs.sparkSession, threshold, overlap, shingle)))
         out = found if out is None else out.union(found)
     return docs.select("doc_id", F.inline(F.array().cast(_FOUND))) if out is None else out
 
 
 def without_contaminated(docs: DataFrame, items: DataFrame, index_words: int = 50_000, **limits) -> DataFrame:
     """The rows of ``docs`` whose ``text`` holds no item; all their columns stay."""
-    for k, group in enumerate(_slices(items, index_words)):
+    for k, index in enumerate(_indexes(items, index_words)):
         docs = saved(docs, "clean") if k else docs
-        docs = docs.where(F.size(matches(F.col("text"), build_index(group), docs.sparkSession, **limits)) == 0)
+        docs = docs.where(F.size(matches(F.col("text"), index, docs.sparkSession, **limits)) == 0)
     return docs
