@@ -21,11 +21,13 @@ def perspectives(turns: DataFrame, narrators: tuple[str, ...] = ("system",), str
     A dialogue stays a set of rows, so its length has no bound; offsets are summed
     over stretches of turns first. Turns with equal numbers are ordered by speaker and
     text. A null speaker is ``unknown``, a null text empty; rows without ``conv_id`` or
-    ``turn`` belong to dialogue null and come first. Markers inside a text are taken
-    apart so they can't end a turn. A dialogue of narrators only has no perspective.
+    ``turn`` belong to dialogue null and come first. Markers inside a text or a
+    speaker's name are taken apart, and line ends in a name become a space, so neither can
+    end a turn or begin one. A dialogue of narrators only has no perspective.
     """
-    inner = F.regexp_replace(F.coalesce("text", F.lit("")), r"<\|(im_start|im_end)\|>", "<$1>")
-    rows = turns.select("conv_id", "turn", F.coalesce("role", F.lit("unknown")).alias("speaker"), inner.alias("text"))
+    plain = lambda words: F.regexp_replace(words, r"<\|(im_start|im_end)\|>", "<$1>")
+    speaker = F.regexp_replace(plain(F.coalesce("role", F.lit("unknown"))), r"[\r\n]+", " ")
+    rows = turns.select("conv_id", "turn", speaker.alias("speaker"), plain(F.coalesce("text", F.lit(""))).alias("text"))
     people = rows.where(~F.col("speaker").isin(*narrators)).select(F.col("conv_id").alias("of"), F.col("speaker").alias("perspective")).distinct()
     own, narrated = F.col("speaker") == F.col("perspective"), F.col("speaker").isin(*narrators)
     head = F.concat(F.lit(START), F.when(narrated, F.col("speaker")).when(own, "assistant").otherwise(F.concat(F.lit("user name="), F.col("speaker"))), F.lit("\n"))

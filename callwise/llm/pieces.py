@@ -294,6 +294,7 @@ def encoded(docs: DataFrame, path: str, rows: int = 500, best: int = 3) -> DataF
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         vocabulary = _vocabulary(path, best)
+        vocabulary.cached = 32 << 20  # the process may hold the caches of other stages too
         for batch in batches:
             for k in range(0, len(batch), rows):
                 part = batch.iloc[k:k + rows]

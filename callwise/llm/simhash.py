@@ -195,8 +195,9 @@ def deduplicated(docs: DataFrame, words_per_shingle: int = 4, radius: int = 4) -
     It is the row with the smallest ``doc_id``; a row without id stays only where no
     other row of its group has one.
     """
-    marked = docs.withColumn("_print", fingerprint(F.col("text"), words_per_shingle))
-    placed = _placed(saved(marked.select("doc_id", F.col("_print").alias("print")), "fingerprints"), radius)
+    # The documents are written with their fingerprint, so it is computed once.
+    marked = saved(docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "doc_id", fingerprint(F.col("text"), words_per_shingle).alias("print")), "fingerprints")
+    placed = _placed(marked.select("doc_id", "print"), radius)
     kept = placed.groupBy("root").agg(F.min(F.struct(F.col("first").isNull().alias("unnamed"), "first", "print")).alias("kept")).select("kept.first", "kept.print")
-    chosen = (F.col("_print") == kept["print"]) & F.col("doc_id").eqNullSafe(kept["first"])
-    return marked.join(kept, chosen, "left_semi").dropDuplicates(["_print", "doc_id"]).drop("_print")
+    chosen = (marked["print"] == kept["print"]) & marked["doc_id"].eqNullSafe(kept["first"])
+    return marked.join(kept, chosen, "left_semi").dropDuplicates(["print", "doc_id"]).select("row.*")
