@@ -22,7 +22,8 @@ def keep_identified(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
     """Drop documents without letters and those whose language can't be told."""
     small_batches(spark)
     found = language.predict(F.col("text"), language.fit(docs), spark)
-    return docs.withColumn("_found", found).where((F.col("_found.lang_pred") != language.UNKNOWN) & (F.col("_found.score") >= LEAST_SCORE)).drop("_found")
+    told = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), found.alias("found"))
+    return told.where((F.col("found.lang_pred") != language.UNKNOWN) & (F.col("found.score") >= LEAST_SCORE)).select("row.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
