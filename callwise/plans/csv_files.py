@@ -20,6 +20,8 @@ from callwise.plans.ledgers import write_comparison
 from callwise.sources import load
 from callwise.sources import files as csv_sources
 
+# In order of preference when two split the lines alike.
+DELIMITERS = [",", ";", "\t", "|"]
 _FILLED = r"(?U)\S"
 _PREDICTIONS, _ANSWERS = "-predictions.csv", "answers.csv"
 
@@ -52,7 +54,7 @@ def with_delimiter(files: DataFrame, looked_at: int = 8192) -> DataFrame:
         alike = F.size(F.filter("_lines", lambda x: _times(x, sign) == often))
         return F.struct(alike.alias("alike"), often.alias("often"), F.lit(-rank).alias("rank"), F.lit(sign).alias("delimiter"))
 
-    candidates = F.array(*[candidate(k, sign) for k, sign in enumerate(csv_sources.DELIMITERS)])
+    candidates = F.array(*[candidate(k, sign) for k, sign in enumerate(DELIMITERS)])
     best = F.array_max(F.filter(candidates, lambda x: x["often"] > 0))["delimiter"]
     return filled.select(*files.columns, F.coalesce(best, F.lit(",")).alias("delimiter"))
 
@@ -156,7 +158,8 @@ def compare_csv(spark: SparkSession, first: str, second: str, out_dir: str, out_
     folder of every result.
     """
     def sheet(path: str) -> DataFrame:
-        sign = csv_sources.detect_delimiters(spark, path).first()
+        text = spark.read.text(path, wholetext=True).select(F.col("value").alias("content"))
+        sign = with_delimiter(text).first()
         rows = csv_sources.read_csv_lenient(spark, path, sign["delimiter"] if sign else ",")
         if "row_no" in rows.columns:
             raise ValueError(f"{path} has a column row_no")

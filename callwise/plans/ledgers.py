@@ -258,7 +258,7 @@ def write_comparison(a: DataFrame, b: DataFrame, out_dir: str, sep: str = ",", i
     for name, df in outputs.items():
         path = f"{out_dir}/{name}"
         (df.write.mode("errorifexists").option("header", True).option("sep", sep)
-         .option("emptyValue", "").option("ignoreLeadingWhiteSpace", False)
+         .option("emptyValue", "").option("escape", '"').option("ignoreLeadingWhiteSpace", False)
          .option("ignoreTrailingWhiteSpace", False).csv(path))
         paths[name] = path
     paths["similarity"] = f"{out_dir}/similarity"

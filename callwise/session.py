@@ -13,6 +13,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def local_session(app: str = "callwise", cores: str = "*", shuffle_partitions: int = 8,
@@ -63,10 +64,12 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/callwise/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def log_path(spark: SparkSession, name: str, data_dir: str) -> str:
-    """The folder where studies of one data folder keep their log, the same in every session.
+def log_path(spark: SparkSession, name: str, *tables: DataFrame) -> str:
+    """The folder where studies of these rows keep their log, the same in every session.
 
-    Without ``spark.checkpoint.dir`` the log lasts as long as the session.
+    It depends on what the tables hold, not on where they lie or in which order: changed rows
+    get a new log. Without ``spark.checkpoint.dir`` the log lasts as long as the session.
     """
     base = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
-    return f"{base.rstrip('/')}/callwise/{name}-{hashlib.sha256(data_dir.rstrip('/').encode()).hexdigest()[:12]}"
+    rows = [tuple(t.agg(F.count("*"), F.sum(F.xxhash64(*t.columns).cast("decimal(38,0)"))).first()) for t in tables]
+    return f"{base.rstrip('/')}/callwise/{name}-{hashlib.sha256(repr(rows).encode()).hexdigest()[:12]}"

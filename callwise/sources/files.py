@@ -6,8 +6,6 @@ Readers:
   for named columns, and a UTF-8 byte-order mark removed from the first header;
 * :func:`read_csv_lenient` - every cell as text, all-blank rows dropped, short
   rows padded with ``''``;
-* :func:`detect_delimiters` - the delimiter of every file of a folder, chosen
-  from the whole file by how consistently each candidate splits its lines;
 * :func:`read_prediction_csvs` - the first column of every prediction file,
   whatever its header, tagged with the file name and its line number;
 * :func:`scan_experiments` - an experiment log kept as a JSON array or as a
@@ -31,9 +29,6 @@ from callwise.functions.text import normalize_header
 
 BOM = "﻿"
 
-# Candidate delimiters in order of preference when two are equally consistent.
-DELIMITERS = [",", ";", "\t", "|"]
-
 # Per-split offset tables up to this many splits are broadcast; beyond it they are joined by shuffle.
 _OFFSET_BROADCAST_ROWS = 100_000
 
@@ -68,52 +63,22 @@ def read_csv(spark: SparkSession, path: str | Sequence[str], overrides: Mapping[
 def read_csv_lenient(spark: SparkSession, path: str | Sequence[str], sep: str = ",") -> DataFrame:
     """Every cell as text; all-blank rows dropped, short rows padded with ``''``.
 
-    The header is required: a file without one (an empty file) is an error.
+    Quoted cells may hold delimiters, doubled quotes and line ends (which become ``\\n``), so
+    each file is read in one task. The header is required: a file without one (an empty file) is an error.
     """
-    head = spark.read.option("header", True).option("sep", sep).csv(path)
+    reader = (spark.read.option("header", True).option("sep", sep).option("escape", '"').option("multiLine", True)
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
+    head = reader.csv(path)
     names = [n[len(BOM):] if i == 0 and n.startswith(BOM) else n for i, n in enumerate(head.columns)]
     if not names:
         raise ValueError(f"no header row in {path}")
     schema = T.StructType([T.StructField(n, T.StringType(), True) for n in names])
-    df = (spark.read.option("header", True).option("sep", sep).option("mode", "PERMISSIVE")
-          .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-          .schema(schema).csv(path))
+    df = reader.option("mode", "PERMISSIVE").schema(schema).csv(path)
     cells = [F.coalesce(c(n), F.lit("")) for n in names]
     not_blank = F.exists(F.array(*cells), lambda v: strip_ws(v) != "")
     return df.where(not_blank).select(*[cl.alias(n) for cl, n in zip(cells, names)])
 
 
-def _outside_quotes(line: Column) -> Column:
-    return F.regexp_replace(line, r'"[^"]*"', "")
-
-
-def detect_delimiters(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
-    """``(file_path, delimiter, lines, consistency)`` for every file under ``path``.
-
-    For each candidate, the number of delimiter characters outside quotes is
-    counted on every non-blank line of the whole file; the candidate whose most
-    common non-zero count covers the largest share of lines wins, ties in
-    :data:`DELIMITERS` order. A file where no candidate occurs gets ``,``.
-    """
-    text = spark.read.text(path).select(F.col("_metadata.file_path").alias("file_path"),
-                                        _outside_quotes(F.col("value")).alias("line"))
-    text = text.where(F.length(strip_ws(F.col("line"))) > 0)
-    line = F.col("line")
-    cands = F.array(*[F.struct(F.lit(i).alias("pref"), F.lit(d).alias("delimiter"),
-                               (F.length(line) - F.length(F.replace(line, F.lit(d), F.lit("")))).alias("n"))
-                      for i, d in enumerate(DELIMITERS)])
-    lines = text.groupBy("file_path").agg(F.count(F.lit(1)).alias("lines"))
-    counts = (text.select("file_path", F.inline(cands)).where(F.col("n") > 0)
-              .groupBy("file_path", "pref", "delimiter", "n").agg(F.count(F.lit(1)).alias("m")))
-    modal = counts.groupBy("file_path", "pref", "delimiter").agg(F.max("m").alias("m"))
-    scored = modal.join(lines, "file_path").withColumn("consistency", F.col("m") / F.col("lines"))
-    best = scored.groupBy("file_path").agg(F.max_by(F.struct("delimiter", "consistency"), F.struct(
-        F.col("consistency"), -F.col("pref"))).alias("b"))
-    return lines.join(best, "file_path", "left").select(
-        "file_path", F.coalesce(F.col("b.delimiter"), F.lit(",")).alias("delimiter"), "lines",
-        F.coalesce(F.col("b.consistency"), F.lit(0.0)).alias("consistency"))
-
-
 def _line_numbers(df: DataFrame, file_col: str = "_file", out: str = "line_no") -> DataFrame:
     """Number the rows of each file in file order, without reading a file in one task.
 
@@ -174,7 +139,7 @@ def write_aligned_csv(df: DataFrame, path: str, headers: Sequence[str], sep: str
     if order_by:
         out = out.repartitionByRange(c(order_by)).sortWithinPartitions(c(order_by))
     (out.select(*cols).write.mode("errorifexists").option("header", True).option("sep", sep)
-     .option("emptyValue", "").option("nullValue", "").option("quoteAll", False)
+     .option("emptyValue", "").option("nullValue", "").option("quoteAll", False).option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
     return path
 

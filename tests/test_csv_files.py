@@ -76,6 +76,17 @@ def test_two_files_are_compared_in_one_call(spark, tmp_path):
         csv_files.compare_csv(spark, f"{tmp_path}/a.csv", f"{tmp_path}/c.csv", f"{tmp_path}/none")
 
 
+def test_quoted_cells_survive_a_comparison(spark, tmp_path):
+    cell = 'bolt "M8",\nlong; '
+    quoted = '"' + cell.replace('"', '""') + '"'
+    (tmp_path / "a.csv").write_text(f"Item,Qty\n{quoted},1\n{quoted},2\n")
+    (tmp_path / "b.csv").write_text(f"Qty;Item\n1;{quoted}\n3;{quoted}\n")
+    paths = csv_files.compare_csv(spark, f"{tmp_path}/a.csv", f"{tmp_path}/b.csv", f"{tmp_path}/out")
+    for name, quantities in {"intersect": "1", "left_only": "2", "right_only": "3", "xor": "23", "union": "1213"}.items():
+        rows = spark.read.option("header", True).option("escape", '"').option("multiLine", True).csv(paths[name]).collect()
+        assert [(r["Item"], r["Qty"]) for r in rows] == [(cell, q) for q in quantities], name
+
+
 def test_histograms_follow_the_data(spark, small_dir):
     found = call_records.column_histograms(spark, small_dir).toPandas()
     table = pd.read_parquet(f"{small_dir}/prospects.parquet")

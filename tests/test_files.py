@@ -6,8 +6,10 @@ import glob
 import json
 import os
 
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from callwise.plans import csv_files
 from callwise.sources import files
 
 
@@ -34,14 +36,21 @@ def test_lenient_read_pads_short_rows_and_drops_blank_ones(spark, tmp_path):
     assert [tuple(r) for r in rows] == [("1", "2", "3"), ("4", "", ""), ("5", " x ", "")]
 
 
-def test_detect_delimiters_over_whole_files(spark, tmp_path):
+def test_lenient_read_keeps_quoted_line_ends_and_quotes(spark, tmp_path):
+    p = _write(str(tmp_path / "q.csv"), '\ufeffa,b\r\n"bolt ""M8""","x\r\ny, z"\r\n"",1\r\n')
+    rows = files.read_csv_lenient(spark, p).collect()
+    assert [tuple(r) for r in rows] == [('bolt "M8"', "x\ny, z"), ("", "1")] and list(rows[0].asDict()) == ["a", "b"]
+
+
+def test_delimiters_of_files_in_a_folder(spark, tmp_path):
     d = tmp_path / "sheets"
     _write(str(d / "comma.csv"), "a,b,c\n1,2,3\n4,5,6\n")
     _write(str(d / "semi.csv"), 'a;b;c\n"x,y,z";2;3\n"p,q";5;6\n')
     _write(str(d / "tab.tsv"), "a\tb\n1\t2\n")
     _write(str(d / "pipe.txt"), "a|b|c|d\n1|2|3|4\n")
     _write(str(d / "none.txt"), "alpha\nbeta\n")
-    got = {os.path.basename(r["file_path"]): r["delimiter"] for r in files.detect_delimiters(spark, str(d)).collect()}
+    text = spark.read.text(str(d), wholetext=True).select(F.col("_metadata.file_name").alias("name"), F.col("value").alias("content"))
+    got = {r["name"]: r["delimiter"] for r in csv_files.with_delimiter(text).collect()}
     assert got == {"comma.csv": ",", "semi.csv": ";", "tab.tsv": "\t", "pipe.txt": "|", "none.txt": ","}
 
 

@@ -6,6 +6,7 @@ import pytest
 
 from callwise.operators import models
 from callwise.plans import selection
+from callwise.session import log_path
 
 
 def _no_fit(*args, **kwargs):
@@ -35,3 +36,11 @@ def test_a_stopped_ablation_goes_on(spark, small_dir, monkeypatch, tmp_path):
     assert all(r["v"] == pytest.approx(r["tp"] * 44.64 - (r["tp"] + r["fp"]) * 5.50) for r in both.values())
     monkeypatch.setattr(models, "fit_smote_forest", _no_fit)
     assert run(2) == both
+
+
+def test_changed_rows_get_a_log_of_their_own(spark):
+    rows = spark.createDataFrame([(1, "yes", None), (2, None, 0.5), (2, None, 0.5)], "id long, y string, score double")
+    changed = rows.withColumn("y", rows["id"].cast("string"))
+    path = log_path(spark, "log", rows)
+    assert path == log_path(spark, "log", rows.orderBy("id", ascending=False).repartition(3))
+    assert len({path, log_path(spark, "log", changed), log_path(spark, "log", rows.distinct()), log_path(spark, "log", rows, rows)}) == 4
