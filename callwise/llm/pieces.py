@@ -11,9 +11,10 @@ import math
 import re
 from array import array
 from bisect import bisect_right
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from hashlib import sha256
 from heapq import heappop, heappush
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -21,8 +22,11 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from callwise.llm.lattice import Lattices
+
 SPACE = "▁"  # stands for a space inside pieces
 _UNIT = 250  # bytes that one remembered unit takes besides its text and ids
+_TOGETHER = 1 << 18  # characters of the texts whose new units are searched together
 
 
 class _Found(dict):
@@ -40,10 +44,20 @@ class _Found(dict):
         self.held = 0
 
     def trim(self) -> None:
-        """Start anew when full; called between texts, so memory has a bound."""
+        """Start anew when full; called between groups of texts, so memory has a bound."""
         if self.held > self.vocabulary.cached:
             self.reset()
 
+    def learn(self, units: Iterable[str]) -> None:
+        """Search all new units at once, but for those that need :meth:`__missing__`."""
+        for group, scores, losses, sizes, ids in self.vocabulary.lattices.best_two([u for u in set(units) if u not in self]):
+            self.update(zip(group, range(len(self.scores), len(self.scores) + len(group))))
+            self.starts.frombytes((np.cumsum(sizes) + len(self.flat)).astype(np.int64).tobytes())
+            self.flat.frombytes(ids.astype(np.int32).tobytes())
+            self.scores.frombytes(scores.tobytes())
+            self.losses.frombytes(losses.tobytes())
+            self.held += _UNIT * len(group) + 4 * sum(map(len, group))
+
     def __missing__(self, unit: str) -> int:
         row = self[unit] = len(self.scores)
         score, ids, loss = self.vocabulary.best_two(unit)
@@ -103,6 +117,7 @@ class Vocabulary:
             self.text_of[i] = bytes([b])
         # Every beginning of a piece; those that are no piece themselves have id -1.
         self.starts = {p[:k]: (-1, 0.0) for p in self.pieces for k in range(1, len(p))} | self.pieces
+        self.lattices = Lattices(self.pieces)
         self.best, self.cached = best, cached
         self.units = self._units()
         self.found = _Found(self)
@@ -123,7 +138,8 @@ class Vocabulary:
     def best_two(self, unit: str) -> tuple[float, list[int], float]:
         """Score and piece ids of the best segmentation, and how much less the second best scores.
 
-        The forward pass of :meth:`segment` alone, with the two best scores at every position.
+        The forward pass of :meth:`segment` alone, with the two best scores at every position. For
+        long units and those with characters that are no piece; the others are searched together.
         """
         get, n = self.starts.get, len(unit)
         first, second = [-math.inf] * (n + 1), [-math.inf] * (n + 1)
@@ -211,17 +227,45 @@ class Vocabulary:
 
     def encode(self, text: str) -> tuple[np.ndarray, list[float], list[np.ndarray]]:
         """Ids of the best segmentation of a whole text, the n best scores, and the ids of the other n - 1."""
+        return next(self.encode_all([text]))
+
+    def encode_all(self, texts: Iterable[str | None]) -> Iterator[tuple]:
+        """:meth:`encode` for many texts; a null text gives nulls."""
+        waiting: list[list[list[str]] | None] = []
+        size = 0
+        for text in texts:
+            waiting.append(self._split(text) if text is not None else None)
+            size += len(text or "")
+            if size >= _TOGETHER:
+                yield from self._encoded(waiting)
+                waiting, size = [], 0
+        yield from self._encoded(waiting)
+
+    def _split(self, text: str) -> list[list[str]]:
+        """Units of a text's parts, cut where it has the space mark itself; none for an empty text."""
+        if not text:
+            return []
+        first, *others = text.split(SPACE)
+        return [self.units.findall(SPACE + first.replace(" ", SPACE)), *(self.units.findall(part.replace(" ", SPACE)) for part in others)]
+
+    def _encoded(self, texts: list[list[list[str]] | None]) -> Iterator[tuple]:
+        """Encode split texts."""
+        self.found.learn(chain.from_iterable(units for text in texts if text for units in text))
+        for text in texts:
+            yield self._encode(text) if text is not None else (None, None, None)
+        self.found.trim()
+
+    def _encode(self, text: list[list[str]]) -> tuple[np.ndarray, list[float], list[np.ndarray]]:
         if not text:
             return np.empty(0, np.int32), [0.0], []
         mark = [self.bytes[b] for b in SPACE.encode()]
         ids, total, size = [], 0.0, 0
         parts, firsts, n_units = [], [], 0
-        for k, part in enumerate(text.split(SPACE)):
+        for k, units in enumerate(text):
             if k:  # the space mark itself, as text, is spelled in bytes
                 ids.append(np.array(mark, np.int32))
                 total += len(mark) * self.byte_score
                 size += len(mark)
-            units = self.units.findall(part.replace(" ", SPACE) if k else SPACE + part.replace(" ", SPACE))
             if units:
                 rows = np.fromiter(map(self.found.__getitem__, units), np.int64, len(units))
                 parts.append((units, rows, size))
@@ -242,7 +286,6 @@ class Vocabulary:
                 changed = [(w + max(0.0, found[0][0] - score), (*c, (unit, k))) for w, c in ways for k, (score, _) in enumerate(found[1:], 1)]
                 ways = sorted(ways + changed, key=lambda way: way[0])[:self.best]
         others = [self._changed(best, parts, firsts, changes) for _, changes in ways[1:]]
-        self.found.trim()
         return best, [total - w for w, _ in ways], others
 
     def _changed(self, ids: np.ndarray, parts: list[tuple[list[str], np.ndarray, int]], firsts: list[int], changes: tuple[tuple[int, int], ...]) -> np.ndarray:
@@ -282,7 +325,7 @@ def encode(text: Column, path: str, best: int = 3) -> Column:
     @F.pandas_udf("ids array<int>, scores array<double>, others array<array<int>>")
     def of(texts: pd.Series) -> pd.DataFrame:
         vocabulary = _vocabulary(path, best)
-        return pd.DataFrame([vocabulary.encode(t) if t is not None else (None, None, None) for t in texts], columns=["ids", "scores", "others"])
+        return pd.DataFrame(list(vocabulary.encode_all(texts)), columns=["ids", "scores", "others"])
 
     return of(text)
 
@@ -298,7 +341,7 @@ def encoded(docs: DataFrame, path: str, rows: int = 500, best: int = 3) -> DataF
         for batch in batches:
             for k in range(0, len(batch), rows):
                 part = batch.iloc[k:k + rows]
-                out = pd.DataFrame([vocabulary.encode(t) if t is not None else (None, None, None) for t in part["text"]], columns=["ids", "scores", "others"])
+                out = pd.DataFrame(list(vocabulary.encode_all(part["text"])), columns=["ids", "scores", "others"])
                 out.insert(0, "doc_id", part["doc_id"].astype("Int64").array)
                 yield out
         vocabulary.found.reset()  # Spark keeps the process for later jobs
@@ -316,11 +359,10 @@ def summary(text: Column, path: str, best: int = 3) -> Column:
     @F.pandas_udf("n_pieces long, ids_sha256 string, scores array<double>, round_trip boolean, ids array<int>, others array<array<int>>")
     def of(texts: pd.Series) -> pd.DataFrame:
         vocabulary, out = _vocabulary(path, best), []
-        for text in texts:
+        for text, (ids, scores, others) in zip(texts, vocabulary.encode_all(texts)):
             if text is None:
                 out.append((None,) * 6)
                 continue
-            ids, scores, others = vocabulary.encode(text)
             out.append((len(ids), sha256(ids.astype("<i4").tobytes()).hexdigest(), scores, vocabulary.decode(ids.tolist()) == text, ids, others))
         return pd.DataFrame(out, columns=["n_pieces", "ids_sha256", "scores", "round_trip", "ids", "others"]).astype({"n_pieces": "Int64"})
 

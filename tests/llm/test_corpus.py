@@ -322,3 +322,15 @@ def test_a_small_language_keeps_its_words(spark):
     small = "zaq wsx cde rfv bgt"
     model = language.fit(spark.createDataFrame([*large, (small, "xx")], "text string, lang string"), max_entries=400)
     assert set(small.split()) <= set(model.words) and len(model.words) <= 400
+
+
+def test_words_searched_together_get_the_same_pieces_as_alone(vocabulary):
+    v = pieces.Vocabulary(vocabulary)
+    units = sorted({u for k in range(5) for u in words(k, 300).split()} | {"▁there", "▁", "aaaaaaa", "é", "▁über", "x" * 48, "thethethe"})
+    odd = ["", "x" * 49, "x😀the", "\ud800"]  # left out: empty, too long, or with a character that is no piece
+    found = {}
+    for group, scores, losses, sizes, ids in v.lattices.best_two(units + odd):
+        ends = sizes.cumsum()
+        found |= {u: (score, ids[end - size:end].tolist(), loss) for u, score, loss, size, end in zip(group, scores, losses, sizes, ends)}
+    assert set(found) == set(units)
+    assert all(found[u] == v.best_two(u) for u in units)
