@@ -327,7 +327,7 @@ def test_a_small_language_keeps_its_words(spark):
 def test_words_searched_together_get_the_same_pieces_as_alone(vocabulary):
     v = pieces.Vocabulary(vocabulary)
     units = sorted({u for k in range(5) for u in words(k, 300).split()} | {"▁there", "▁", "aaaaaaa", "é", "▁über", "x" * 48, "thethethe"})
-    odd = ["", "x" * 49, "x😀the", "\ud800"]  # left out: empty, too long, or with a character that is no piece
+    odd = ["", "x" * 49, "x\nthe", "\ud800"]  # left out: empty, too long, or with a character that is no piece
     found = {}
     for group, scores, losses, sizes, ids in v.lattices.best_two(units + odd):
         ends = sizes.cumsum()
