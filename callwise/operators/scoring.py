@@ -8,7 +8,11 @@ loop over files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callwise.core import yes_no_flag
@@ -79,3 +83,45 @@ def call_counts(lines: DataFrame, truth: DataFrame, keys=("file_name",)) -> Data
         F.count_if(counted).alias("rows"),
         F.count_if(counted & (F.col("call") == F.col("_y"))).alias("correct"),
     )
+
+
+def call_words(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Calls as bits, 64 ids to a row: ``(*keys, word, seen, calls)``.
+
+    ``lines`` has ``keys, holdout_id, line_no, call``. An id's first line counts. ``seen`` has the
+    bits of ids with a recognised value, ``calls`` those to be called. Comparing many files with each
+    other then joins a 64th of the rows (less is saved where ids lie far apart).
+    """
+    first = lines.groupBy(*keys, "holdout_id").agg(F.min_by("call", "line_no").alias("call")).where("call is not null")
+    return id_words(first, keys)
+
+
+def id_words(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """As :func:`call_words`, for rows with one ``call`` for each id."""
+    bit = F.expr("shiftleft(1L, cast(holdout_id & 63 as int))")
+    return rows.groupBy(*keys, F.shiftright("holdout_id", 6).alias("word")).agg(
+        F.bit_or(bit).alias("seen"), F.bit_or(F.when(F.col("call") == 1, bit).otherwise(F.lit(0).cast("long"))).alias("calls"))
+
+
+def bits(words: Column) -> Column:
+    """Number of ids in a group's words."""
+    return F.coalesce(F.sum(F.bit_count(words)), F.lit(0)).cast("long")
+
+
+def resampled_range(rows: Column, counts: Sequence[Column], values: Sequence[float], draws: int = 20_000, seed: int = 5) -> Column:
+    """95% range of a sum over ``rows`` contacts when as many are drawn from them with replacement.
+
+    ``counts`` says how many contacts add each of ``values``; the others add 0. Drawing contacts is
+    the same as drawing how many of each value come up, so the work doesn't grow with the contacts.
+    """
+    worth = np.array([*values, 0.0])
+
+    @F.pandas_udf("lower double, upper double")
+    def of(rows: pd.Series, *counts: pd.Series) -> pd.DataFrame:
+        out = []
+        for n, *some in zip(rows, *counts):
+            drawn = np.random.default_rng(seed).multinomial(n, np.array([*some, n - sum(some)]) / n, draws)
+            out.append(np.quantile(drawn @ worth, [0.025, 0.975]))
+        return pd.DataFrame(out, columns=["lower", "upper"])
+
+    return of(rows, *counts)

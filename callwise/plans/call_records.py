@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from callwise.core import c, safe_ratio, yes_no_label
 from callwise.functions import text
-from callwise.operators import encode, profile, sampling
+from callwise.operators import daily, encode, profile, sampling
 from callwise.session import work_path
 from callwise.sources import SCHEMAS, load
 from callwise.sources.tables import NUMERIC_FEATURES, SEGMENT_FEATURES, TEXT_FEATURES
@@ -267,6 +267,14 @@ SELECT '{n}' AS "column", count({n}) AS count, count(*) - count({n}) AS nulls, a
 FROM prospects""" for n in NUMERIC_FEATURES)
 
 
+def rolling_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quartiles of every numeric column over the last 30 days, for each day on which contacts were loaded."""
+    contacts = load(spark, data_dir, "prospects").select("contact_id", "loaded_at", *NUMERIC_FEATURES).distinct()
+    store = work_path(spark, "daily-summaries")
+    daily.add_days(contacts, F.to_date("loaded_at"), NUMERIC_FEATURES, store)
+    return daily.rolling_quartiles(spark, store)
+
+
 def approx_describe(spark: SparkSession, data_dir: str, rank_error: float = 0.01) -> DataFrame:
     """As describe_table, with quartiles from ``percentile_approx`` within ``rank_error``."""
     return profile.describe_columns(load(spark, data_dir, "prospects"), NUMERIC_FEATURES,

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from callwise.core import DEFAULT_COSTS, Costs, campaign_value as value_of, safe_ratio
 from callwise.operators import frames
-from callwise.operators.scoring import call_counts, file_checks, mini_lines, prediction_lines
+from callwise.operators.scoring import (bits, call_counts, call_words, file_checks, id_words, mini_lines, prediction_lines,
+                                         resampled_range)
 from callwise.sources import load
 
 # ---------------------------------------------------------------- helpers
@@ -453,16 +454,16 @@ SELECT file_name, 'weighted avg', coalesce(sum(p * act) / nullif(max(total), 0),
 def model_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often two files of the same batch disagree, in total and in each direction."""
     lines = prediction_lines(load(spark, data_dir, "predictions")).where(F.col("batch").isNotNull())
-    first = lines.groupBy("file_name", "batch", "holdout_id").agg(
-        F.min_by("call", "line_no").alias("call")).where(F.col("call").isNotNull())
-    a = first.select(F.col("file_name").alias("file_a"), "batch", "holdout_id", F.col("call").alias("ca"))
-    b = first.select(F.col("file_name").alias("file_b"), "batch", "holdout_id", F.col("call").alias("cb"))
-    pairs = a.join(b, on=["batch", "holdout_id"]).where(F.col("file_a") < F.col("file_b"))
+    words = call_words(lines, ["file_name", "batch"])
+    a, b = (words.select(F.col("file_name").alias(f"file_{x}"), "batch", "word", F.col("seen").alias(f"seen_{x}"),
+                         F.col("calls").alias(f"calls_{x}")) for x in "ab")
+    pairs = a.join(b, on=["batch", "word"]).where(F.col("file_a") < F.col("file_b"))
+    both, calls_a, calls_b = F.col("seen_a").bitwiseAND(F.col("seen_b")), F.col("calls_a"), F.col("calls_b")
     shared = pairs.groupBy("file_a", "file_b").agg(
-        F.count(F.lit(1)).alias("shared"),
-        F.count_if(F.col("ca") != F.col("cb")).alias("differ"),
-        F.count_if((F.col("ca") == 1) & (F.col("cb") == 0)).alias("a_only_calls"),
-        F.count_if((F.col("ca") == 0) & (F.col("cb") == 1)).alias("b_only_calls"))
+        bits(both).alias("shared"),
+        bits(both.bitwiseAND(calls_a.bitwiseXOR(calls_b))).alias("differ"),
+        bits(both.bitwiseAND(calls_a).bitwiseAND(F.bitwise_not(calls_b))).alias("a_only_calls"),
+        bits(both.bitwiseAND(calls_b).bitwiseAND(F.bitwise_not(calls_a))).alias("b_only_calls"))
     files = lines.select("file_name", "batch").distinct()
     fp = (files.select(F.col("file_name").alias("file_a"), "batch")
           .join(files.select(F.col("file_name").alias("file_b"), "batch"), on="batch")
@@ -493,6 +494,39 @@ SELECT fp.file_a, fp.file_b, coalesce(shared, 0) AS shared, coalesce(differ, 0)
 FROM fp LEFT JOIN s USING (file_a, file_b)
 """
 
+
+def value_difference_range(spark: SparkSession, data_dir: str, costs: Costs = DEFAULT_COSTS) -> DataFrame:
+    """Whether one model earns more than another or was lucky with the contacts tested.
+
+    For every two models, and for calling everyone: the difference in value over the contacts that
+    both answer, and the range that 95% of equally many contacts drawn at random from them give.
+    """
+    truth = _truth(spark, data_dir).withColumnRenamed("y", "call")
+    answers = id_words(truth).select("word", F.col("seen").alias("known"), F.col("calls").alias("yes"))
+    models = call_words(mini_lines(load(spark, data_dir, "predictions")), ["model"])
+    everyone = answers.select(F.lit("everyone").alias("model"), "word", F.col("known").alias("seen"), F.col("known").alias("calls"))
+    words = models.union(everyone)
+    a, b = (words.select(F.col("model").alias(f"model_{x}"), "word", F.col("seen").alias(f"seen_{x}"),
+                         F.col("calls").alias(f"calls_{x}")) for x in "ab")
+    pairs = a.join(b, "word").where(F.col("model_a") < F.col("model_b")).join(answers, "word")
+    both = F.col("seen_a").bitwiseAND(F.col("seen_b")).bitwiseAND(F.col("known"))
+    only_a = both.bitwiseAND(F.col("calls_a")).bitwiseAND(F.bitwise_not("calls_b"))
+    only_b = both.bitwiseAND(F.col("calls_b")).bitwiseAND(F.bitwise_not("calls_a"))
+    yes, no = F.col("yes"), F.bitwise_not("yes")
+    counts = pairs.groupBy("model_a", "model_b").agg(
+        bits(both).alias("contacts"),
+        bits(only_a.bitwiseAND(yes)).alias("won_a"), bits(only_b.bitwiseAND(yes)).alias("won_b"),
+        bits(only_a.bitwiseAND(no)).alias("lost_a"), bits(only_b.bitwiseAND(no)).alias("lost_b")).where("contacts > 0")
+    hit, miss = float(costs.benefit - costs.call_cost), float(costs.call_cost)
+    kinds = [F.col(name) for name in ("won_a", "won_b", "lost_a", "lost_b")]
+    drawn = resampled_range(F.col("contacts"), kinds, [hit, -hit, -miss, miss])
+    difference = value_of(F.col("won_a") - F.col("won_b"),
+                          F.col("won_a") + F.col("lost_a") - F.col("won_b") - F.col("lost_b"), costs)
+    return counts.withColumn("r", drawn).select(
+        "model_a", "model_b", "contacts", F.round(difference, 2).alias("difference"),
+        F.round("r.lower", 2).alias("lower"), F.round("r.upper", 2).alias("upper"),
+        ((F.col("r.lower") > 0) | (F.col("r.upper") < 0)).alias("clear"))
+
 THRESHOLDS = [round(0.50 + i / 100, 2) for i in range(21)]
 
 
