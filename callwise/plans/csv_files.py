@@ -132,7 +132,8 @@ def sheet_overlap(files: DataFrame, first: str = "sheet_a.csv", second: str = "s
     pairs = pairs.where("a is not null and b is not null").select("folder_id", F.array_sort(F.array_intersect("a", "b")).alias("shared"))
 
     places = F.transform("shared", lambda name: F.array_position("names", name).cast("int") - 1)
-    rows = sheets.join(pairs, "folder_id").select("folder_id", "is_first", places.alias("places"), F.explode("rows").alias("row"))
+    # A plain explode would first drop sheets without rows, and parse every file once more to find them.
+    rows = sheets.join(pairs, "folder_id").select("folder_id", "is_first", places.alias("places"), F.explode_outer("rows").alias("row")).where("row is not null")
     compared = rows.select("folder_id", "is_first", F.transform("places", lambda place: F.get("row", place)).alias("cells"))
     keyed = with_row_key(compared, "cells", "key", ignore_case, tolerance)
     counts = keyed.groupBy("folder_id", "key").agg(F.count_if("is_first").alias("a"), F.count_if(~F.col("is_first")).alias("b"))

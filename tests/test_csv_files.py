@@ -61,6 +61,12 @@ def test_sheets_match_whatever_their_layout(spark, folder):
     assert strict["matched"] == 0
 
 
+def test_sheets_are_not_parsed_again_to_drop_empty_ones(spark, folder):
+    plan = csv_files.compare_csv_files(spark, folder)._jdf.queryExecution().optimizedPlan().toString()
+    # Once for the rows, and once in each of two joins for the headers that both sheets have.
+    assert plan.count("ArrowEvalPython") == 3
+
+
 def test_two_files_are_compared_in_one_call(spark, tmp_path):
     (tmp_path / "a.csv").write_text("Item;Qty\nbolt;1.02\nnut;2\nNut;2\n")
     (tmp_path / "b.csv").write_text("qty,item,bin\n2,NUT,x\n1,Bolt,y\n7,cog,z\n")
