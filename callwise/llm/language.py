@@ -16,9 +16,19 @@ UNKNOWN = "und"
 # Number signs such as fractions count as word characters, but they are no letters.
 _SIGNS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isnumeric() and not c.isalpha() and not c.isdecimal())
 _WORDS = re.compile(rf"[^\W\d_{_SIGNS}]+")
+_WORDS_AND_SIGNS = re.compile(r"[^\W\d_]+")
 _CACHED = 100_000
 
 
+def words_of(text: str) -> list[str]:
+    """The words of a text in lower case: unbroken runs of letters.
+
+    Few texts hold number signs, and looking for so many signs at each letter is slow.
+    """
+    found = _WORDS_AND_SIGNS.findall(text.lower())
+    return found if "".join(found).isalpha() else [word for part in found for word in _WORDS.findall(part)]
+
+
 @dataclass
 class LanguageModel:
     """Log frequencies per language, of words and of character n-grams by length."""
@@ -107,8 +117,10 @@ def fit(labelled: DataFrame, sample_rows: int = 20_000, max_entries: int = 100_0
         chosen = counts.withColumn("place", place).where(F.col("place") <= max(1, max_entries // len(sizes))).select("key").distinct()
         return counts.join(chosen, "key").select("lang", F.col("key").alias(key), "n").toPandas()
 
-    kept = [most_frequent(words, "word"), most_frequent(grams.groupBy("lang", "gram").agg(F.sum("n").alias("n")), "gram")]
+    grams = grams.groupBy("lang", "gram").agg(F.sum("n").alias("n")).persist()
+    kept = [most_frequent(words, "word"), most_frequent(grams, "gram")]
     words.unpersist()
+    grams.unpersist()
     langs = sorted(sizes)
     (by_word, word_scores), (by_gram, gram_scores) = _table(kept[0], "word", langs), _table(kept[1], "gram", langs)
     return LanguageModel(langs, by_word, word_scores, by_gram, gram_scores, longest)
@@ -130,7 +142,7 @@ def predict(text: Column, model: LanguageModel, spark, evidence: int = 20) -> Co
         scores = state.get("scores") or state.setdefault("scores", _Scores(shared.value))
         langs, out = scores.model.langs, []
         for text in texts:
-            words = _WORDS.findall(text.lower()) if text and langs else []
+            words = words_of(text) if text and langs else []
             if not words:
                 out.append((UNKNOWN, 0.0))
                 continue

@@ -10,6 +10,7 @@ import hashlib
 import os
 import random
 import re
+import timeit
 
 import numpy as np
 import pytest
@@ -317,6 +318,13 @@ def test_number_signs_are_no_letters(spark):
     assert [r[0] for r in signs.select(language.predict(F.col("text"), model, spark)["lang_pred"]).collect()] == ["und"] * 3 + ["en"] * 2
 
 
+def test_words_are_split_fast_and_at_number_signs():
+    assert language.words_of("Ab½cd ²x Ⅷ 7y_z") == ["ab", "cd", "x", "y", "z"]
+    text = words(1, 50_000)
+    quickest = lambda split: min(timeit.repeat(split, number=1, repeat=5))
+    assert quickest(lambda: language.words_of(text)) < 4 * quickest(lambda: re.findall(r"[^\W\d_]+", text.lower()))
+
+
 def test_a_small_language_keeps_its_words(spark):
     large = [(words(k, 200), "en") for k in range(60)]
     small = "zaq wsx cde rfv bgt"
