@@ -23,6 +23,12 @@ def _contacts(spark):
     return spark.createDataFrame([tuple(row.get(n) for n in names) for row in rows], SCHEMAS["prospects"])
 
 
+def test_contacts_are_sorted_once(spark):
+    distinct = call_records.distinct_contacts(_contacts(spark))
+    assert _plan(distinct).count("Sort [") == 1
+    assert sorted(r["contact_id"] for r in distinct.collect()) == [1, 2, 3]
+
+
 def test_neighbour_search_holds_few_distances(spark):
     draw = np.random.default_rng(3)
     rows = lambda n, a: pd.DataFrame({f"{a}id": range(n), f"{a}f": list(draw.random((n, 3)))})
