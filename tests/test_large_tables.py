@@ -29,6 +29,12 @@ def test_contacts_are_sorted_once(spark):
     assert sorted(r["contact_id"] for r in distinct.collect()) == [1, 2, 3]
 
 
+def test_each_contact_is_written_to_one_table(spark, tmp_path):
+    paths = call_records.ingest(_contacts(spark), str(tmp_path))
+    assert sorted((r["contact_id"], r["label"]) for r in spark.read.parquet(paths["clean"]).collect()) == [(1, 1), (2, 0)]
+    assert [(r["contact_id"], r["y"]) for r in spark.read.parquet(paths["quarantine"]).collect()] == [(3, "maybe")]
+
+
 def test_neighbour_search_holds_few_distances(spark):
     draw = np.random.default_rng(3)
     rows = lambda n, a: pd.DataFrame({f"{a}id": range(n), f"{a}f": list(draw.random((n, 3)))})
