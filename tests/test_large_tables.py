@@ -35,6 +35,13 @@ def test_each_contact_is_written_to_one_table(spark, tmp_path):
     assert [(r["contact_id"], r["y"]) for r in spark.read.parquet(paths["quarantine"]).collect()] == [(3, "maybe")]
 
 
+def test_indicators_shuffle_numbers_instead_of_texts(spark, tmp_path):
+    _contacts(spark).write.parquet(str(tmp_path / "prospects.parquet"))
+    found = call_records.dummy_encode(spark, str(tmp_path))
+    assert "SortAggregate" not in _plan(found)  # texts can't be aggregated without a sort
+    assert sorted(map(tuple, found.collect())) == [(1, 0), (2, 1), (3, 0)] and found.columns == ["contact_id", "job_nurse"]
+
+
 def test_neighbour_search_holds_few_distances(spark):
     draw = np.random.default_rng(3)
     rows = lambda n, a: pd.DataFrame({f"{a}id": range(n), f"{a}f": list(draw.random((n, 3)))})
