@@ -5,11 +5,13 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from callwise.operators import models, stored
 from callwise.plans import modelling, tuning
 from callwise.plans.call_records import labelled_contacts
+from callwise.session import scratch, work_path, written
 from callwise.sources import load
 from tests.conftest import data_root
 
@@ -112,3 +114,27 @@ def test_every_contact_is_scored_out_of_fold(spark, contacts):
     rows = tuning.threshold_values(scored).orderBy("threshold").collect()
     assert rows[0]["calls"] == contacts.count() and rows[0]["tp"] == contacts.where("label = 1").count()
     assert max(r["value"] for r in rows) > max(0, rows[0]["value"])
+
+
+def test_fitting_leaves_no_rows_behind(spark):
+    """What a fit writes on the way is removed; folders of others stay."""
+    kept = written(spark.range(5), "kept")
+    with scratch(spark):
+        inner = work_path(spark, "inner")
+        spark.range(5).write.parquet(inner)
+        assert spark.read.parquet(inner).count() == 5
+    with pytest.raises(AnalysisException):
+        spark.read.parquet(inner)
+    assert kept.count() == 5
+
+
+def test_fitting_reads_its_rows_once(spark, contacts):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    models.fit_logistic(contacts.mapInArrow(counted, contacts.schema), max_iter=2)
+    assert seen.value == contacts.count()
