@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from callwise.operators import models, stored
 from callwise.plans import modelling, tuning
 from callwise.plans.call_records import labelled_contacts
-from callwise.session import scratch, work_path, written
+from callwise.session import checkpoint_dir, scratch, work_path, written
 from callwise.sources import load
 from tests.conftest import data_root
 
@@ -128,6 +128,21 @@ def test_fitting_leaves_no_rows_behind(spark):
     assert kept.count() == 5
 
 
+def _checkpoints(spark) -> set[str]:
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(checkpoint_dir(spark))
+    found = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(folder)
+    return {f.getPath().getName() for f in found if f.getPath().getName().startswith("rdd-")}
+
+
+def test_fitted_models_keep_only_rows_that_they_score_with(spark, contacts):
+    before = _checkpoints(spark)
+    models.fit_smote_forest(contacts, trees=2)
+    assert _checkpoints(spark) <= before
+    stack = models.fit_stacked(contacts)
+    assert len(_checkpoints(spark) - before) == 1  # the contacts that vote
+    assert stack.score(contacts, "contact_id").count() == contacts.count()
+
+
 def test_fitting_reads_its_rows_once(spark, contacts):
     seen = spark.sparkContext.accumulator(0)
 
