@@ -14,7 +14,8 @@ from bisect import bisect_right
 from collections.abc import Iterable, Iterator
 from hashlib import sha256
 from heapq import heappop, heappush
-from itertools import chain
+from itertools import chain, filterfalse
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -29,6 +30,11 @@ _UNIT = 250  # bytes that one remembered unit takes besides its text and ids
 _TOGETHER = 1 << 18  # characters of the texts whose new units are searched together
 
 
+def _items(table: dict[str, int], keys: list[str]) -> np.ndarray:
+    """The numbers that a table has for some keys."""
+    return np.array(itemgetter(*keys)(table), np.int64, ndmin=1)
+
+
 class _Found(dict):
     """Row numbers of units seen before; the rows hold their ids, score and what the second-best way loses."""
 
@@ -50,7 +56,7 @@ class _Found(dict):
 
     def learn(self, units: Iterable[str]) -> None:
         """Search all new units at once, but for those that need :meth:`__missing__`."""
-        for group, scores, losses, sizes, ids in self.vocabulary.lattices.best_two([u for u in set(units) if u not in self]):
+        for group, scores, losses, sizes, ids in self.vocabulary.lattices.best_two(list(filterfalse(self.__contains__, set(units)))):
             self.update(zip(group, range(len(self.scores), len(self.scores) + len(group))))
             self.starts.frombytes((np.cumsum(sizes) + len(self.flat)).astype(np.int64).tobytes())
             self.flat.frombytes(ids.astype(np.int32).tobytes())
@@ -77,16 +83,15 @@ class _Found(dict):
             self.held += self.vocabulary.best * (_UNIT + 40 * len(used))
         return self.others[unit]
 
-    def sizes(self, rows: np.ndarray) -> np.ndarray:
-        """How many ids the rows have."""
+    def ids(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the rows' best segmentations, one after the other, and where those of each row begin; last, where all end."""
         starts = np.frombuffer(self.starts, np.int64)
-        return starts[rows + 1] - starts[rows]
-
-    def ids(self, rows: np.ndarray) -> np.ndarray:
-        """The ids of the rows' best segmentations, one after the other."""
-        starts, sizes = np.frombuffer(self.starts, np.int64)[rows], self.sizes(rows)
-        at = np.arange(int(sizes.sum())) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
-        return np.frombuffer(self.flat, np.int32)[at] if len(at) else np.empty(0, np.int32)
+        first = starts[rows]
+        sizes = starts[rows + 1] - first
+        begin = np.zeros(len(rows) + 1, np.int64)
+        np.cumsum(sizes, out=begin[1:])
+        at = np.arange(begin[-1]) + np.repeat(first - begin[:-1], sizes)
+        return np.frombuffer(self.flat, np.int32)[at] if len(at) else np.empty(0, np.int32), begin
 
 
 class Vocabulary:
@@ -267,12 +272,13 @@ class Vocabulary:
                 total += len(mark) * self.byte_score
                 size += len(mark)
             if units:
-                rows = np.fromiter(map(self.found.__getitem__, units), np.int64, len(units))
-                parts.append((units, rows, size))
+                rows = _items(self.found, units)
+                found, begin = self.found.ids(rows)
+                parts.append((units, rows, size + begin))
                 firsts.append(n_units)
                 n_units += len(units)
-                ids.append(self.found.ids(rows))
-                size += len(ids[-1])
+                ids.append(found)
+                size += len(found)
                 total += float(np.frombuffer(self.found.scores)[rows].sum())
         best = np.concatenate(ids)
         # The other segmentations of a text change few units: those that lose least.
@@ -288,21 +294,20 @@ class Vocabulary:
         others = [self._changed(best, parts, firsts, changes) for _, changes in ways[1:]]
         return best, [total - w for w, _ in ways], others
 
-    def _changed(self, ids: np.ndarray, parts: list[tuple[list[str], np.ndarray, int]], firsts: list[int], changes: tuple[tuple[int, int], ...]) -> np.ndarray:
+    def _changed(self, ids: np.ndarray, parts: list[tuple[list[str], np.ndarray, np.ndarray]], firsts: list[int], changes: tuple[tuple[int, int], ...]) -> np.ndarray:
         """``ids`` with some units segmented otherwise: ``changes`` has each unit's number and which way it takes."""
         out, at = [], 0
         for unit, way in sorted(changes):
             part = bisect_right(firsts, unit) - 1
-            (units, rows, start), k = parts[part], unit - firsts[part]
-            sizes = self.found.sizes(rows[:k + 1])
-            end = start + int(sizes.sum())
-            out += [ids[at:end - int(sizes[-1])], np.array(self.found.ways(units[k])[way][1], np.int32)]
-            at = end
+            (units, _, begin), k = parts[part], unit - firsts[part]
+            out += [ids[at:begin[k]], np.array(self.found.ways(units[k])[way][1], np.int32)]
+            at = begin[k + 1]
         return np.concatenate([*out, ids[at:]])
 
     def decode(self, ids) -> str:
         """The text that the ids spell, without the space that encoding puts first."""
-        return b"".join(map(self.text_of.__getitem__, ids)).decode(errors="replace").removeprefix(" ")
+        pieces = itemgetter(*ids)(self.text_of) if len(ids) > 1 else map(self.text_of.__getitem__, ids)
+        return b"".join(pieces).decode(errors="replace").removeprefix(" ")
 
 
 _LOADED: dict[tuple[str, int], Vocabulary] = {}
